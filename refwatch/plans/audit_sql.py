@@ -349,3 +349,77 @@ SELECT transaction_id, timezone_transaction, transaction_utc AS transaction_at_u
        timezone(coalesce(timezone_transaction, 'Asia/Jakarta'), timezone('UTC', transaction_at)) AS report_value
 FROM c_pt
 """
+
+# Report-level summaries -------------------------------------------------------------
+
+REPORT_PREFIX = AUDIT_PREFIX.rstrip() + ",\nreport AS (" + REPORT_SELECT + ")\n"
+
+INVALID_RATE_BY_SOURCE_SQL = REPORT_PREFIX + """
+SELECT referral_source, referral_source_category, count(*) AS referrals,
+       count(*) FILTER (WHERE NOT is_business_logic_valid) AS invalid,
+       (count(*) FILTER (WHERE NOT is_business_logic_valid)) / count(*) AS invalid_share
+FROM report GROUP BY ALL
+"""
+
+MONTHLY_VERDICT_TREND_SQL = REPORT_PREFIX + """
+SELECT strftime(referral_at, '%Y-%m') AS month, count(*) AS referrals,
+       count(*) FILTER (WHERE is_business_logic_valid) AS valid,
+       count(*) FILTER (WHERE NOT is_business_logic_valid) AS invalid,
+       coalesce(sum(num_reward_days) FILTER (WHERE is_business_logic_valid), 0) AS reward_days_valid,
+       coalesce(sum(num_reward_days) FILTER (WHERE NOT is_business_logic_valid), 0) AS reward_days_invalid
+FROM report GROUP BY ALL
+"""
+
+CLUB_VERDICT_SUMMARY_SQL = REPORT_PREFIX + """
+SELECT referrer_homeclub, count(*) AS referrals,
+       count(*) FILTER (WHERE NOT is_business_logic_valid) AS invalid,
+       count(DISTINCT referrer_id) AS referrers, coalesce(sum(num_reward_days), 0) AS reward_days
+FROM report GROUP BY ALL
+"""
+
+TOP_REFERRERS_SQL = REPORT_PREFIX + """
+SELECT CAST(row_number() OVER (ORDER BY valid_referrals DESC, referrer_id) AS INTEGER) AS rank,
+       referrer_id, valid_referrals, invalid_referrals
+FROM (SELECT referrer_id, count(*) FILTER (WHERE is_business_logic_valid) AS valid_referrals,
+             count(*) FILTER (WHERE NOT is_business_logic_valid) AS invalid_referrals
+      FROM report WHERE referrer_id IS NOT NULL GROUP BY referrer_id)
+QUALIFY rank <= 100
+"""
+
+REWARD_DAYS_LIABILITY_SQL = REPORT_PREFIX + """
+SELECT referrer_homeclub, strftime(referral_at, '%Y-%m') AS month, count(*) AS rewarded,
+       coalesce(sum(num_reward_days) FILTER (WHERE is_business_logic_valid), 0) AS days_valid,
+       coalesce(sum(num_reward_days) FILTER (WHERE NOT is_business_logic_valid), 0) AS days_invalid
+FROM report WHERE num_reward_days > 0 GROUP BY ALL
+"""
+
+REPORT_SUMMARY_SQL = REPORT_PREFIX + """
+SELECT dimension, value, count(*) AS referrals,
+       count(*) FILTER (WHERE NOT is_business_logic_valid) AS invalid, sum(num_reward_days) AS reward_days
+FROM (
+  SELECT 'referral_status' AS dimension, referral_status AS value, is_business_logic_valid, num_reward_days
+  FROM report
+  UNION ALL SELECT 'referral_source_category', referral_source_category, is_business_logic_valid,
+                   num_reward_days FROM report
+  UNION ALL SELECT 'referrer_homeclub', referrer_homeclub, is_business_logic_valid, num_reward_days FROM report
+  UNION ALL SELECT 'referral_month', strftime(referral_at, '%Y-%m'), is_business_logic_valid, num_reward_days
+            FROM report)
+GROUP BY ALL
+"""
+
+LEAD_CONVERSION_SUMMARY_SQL = CLEAN_PREFIX + """
+SELECT l.source_category, l.current_status, s.description, count(*) AS referrals
+FROM c_ur r LEFT JOIN l_state l ON r.referee_id = l.lead_id
+LEFT JOIN c_st s ON r.user_referral_status_id = s.id
+WHERE r.referral_source = 'Lead'
+GROUP BY ALL
+"""
+
+TRANSACTION_FANOUT_SQL = REPORT_PREFIX + """
+SELECT f.referral_id, f.report_rows,
+       (SELECT count(*) FROM c_ur u WHERE u.referral_id = f.referral_id) AS referral_rows,
+       coalesce((SELECT count(*) FROM c_pt t
+                 WHERE t.transaction_id IN (SELECT u.transaction_id FROM c_ur u
+                                            WHERE u.referral_id = f.referral_id)), 0) AS transaction_rows
+FROM (SELECT referral_id, count(*) AS report_rows FROM report GROUP BY referral_id HAVING count(*) >= 2) f
+"""
