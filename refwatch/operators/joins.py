@@ -65,7 +65,7 @@ def left_lookup(
     if not salt_nulls:
         return left.join(r, left[left_key] == r["_rk"], "left").drop("_rk")
     buckets = null_salt_buckets(left)
-    salt_source = F.col(POS) if POS in left.columns else F.monotonically_increasing_id()
+    salt_source = F.col(POS) if POS in left.columns else F.struct(*[F.col(c) for c in left.columns])
     salted = left.withColumn(
         _SALT, F.when(F.col(left_key).isNull(), F.pmod(F.xxhash64(salt_source), F.lit(buckets))).otherwise(F.lit(0))
     )

@@ -423,3 +423,18 @@ SELECT f.referral_id, f.report_rows,
                                             WHERE u.referral_id = f.referral_id)), 0) AS transaction_rows
 FROM (SELECT referral_id, count(*) AS report_rows FROM report GROUP BY referral_id HAVING count(*) >= 2) f
 """
+
+# Streaming results (their final state equals these batch statements) ----------------
+
+STREAMING_REFERRAL_VERDICTS_SQL = AUDIT_PREFIX + """
+SELECT a.referral_id, r.updated_at, a.transaction_id, a.rule, a.is_business_logic_valid
+FROM audited a JOIN c_ur r ON a._pos = r._pos
+"""
+
+STREAMING_LOG_ROLLUP_SQL = REFERRAL_LOG_ROLLUP_CORRECTED_SQL
+
+STREAMING_MONTHLY_COUNTS_SQL = """
+SELECT strftime(timezone('UTC', referral_at), '%Y-%m') AS month, count(*) AS referrals,
+       count(DISTINCT referral_id) AS referral_ids
+FROM (SELECT DISTINCT * FROM user_referrals) GROUP BY ALL
+"""

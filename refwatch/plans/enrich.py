@@ -91,7 +91,7 @@ def join_sides(
     return df
 
 
-def enrich(tables: AuditTables, mode: str = COMPAT) -> DataFrame:
+def enrich(tables: AuditTables, mode: str = COMPAT, referrals: DataFrame | None = None) -> DataFrame:
     """Enriched referral records with defaults and local times.
 
     In ``compat`` mode the transaction time, already local after cleaning, is
@@ -99,9 +99,10 @@ def enrich(tables: AuditTables, mode: str = COMPAT) -> DataFrame:
     the reward log time is the last one in stored order. ``corrected`` shows the
     true instant once and takes the latest log time. Internal columns (``_pos``,
     ``_tx_pos``, ``_referral_utc``, ``_transaction_utc``) support ordering and
-    the corrected rules.
+    the corrected rules. ``referrals`` replaces the cleaned referrals, for
+    example with a stream of already de-duplicated rows.
     """
-    refs = referrals_by_id(tables.user_referrals)
+    refs = referrals if referrals is not None else referrals_by_id(tables.user_referrals)
     if mode == COMPAT:
         rollup = log_rollup(clean_referral_logs(tables.user_referral_logs))
     elif mode == CORRECTED:
@@ -151,6 +152,7 @@ def enrich(tables: AuditTables, mode: str = COMPAT) -> DataFrame:
         F.coalesce(F.col("_granted"), F.lit(False)).alias("is_reward_granted"),
         # Internal columns.
         F.col("referral_at").alias("_referral_utc"),
+        F.col("updated_at").alias("_updated_utc"),
         "_transaction_utc",
         POS,
         "_tx_pos",
