@@ -29,9 +29,18 @@ def scan_position() -> Column:
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one input table ``{path}/{name}.parquet`` with its declared schema and ``_pos``."""
-    df = spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{path.rstrip('/')}/{name}.parquet")
-    return df.withColumn(POS, scan_position())
+    """Read one input table ``{path}/{name}.parquet`` with its declared schema and ``_pos``.
+
+    The table may be a single file or a folder of files, also nested in
+    arrival-batch folders; files are ordered by their full path.
+    """
+    return read_files(spark, name, [f"{path.rstrip('/')}/{name}.parquet"])
+
+
+def read_files(spark: SparkSession, name: str, files: list[str]) -> DataFrame:
+    """Read the given files (or folders) of table ``name`` with ``_pos``."""
+    reader = spark.read.schema(INPUT_SCHEMAS[name]).option("recursiveFileLookup", "true")
+    return reader.parquet(*files).withColumn(POS, scan_position())
 
 
 @dataclass(frozen=True)
