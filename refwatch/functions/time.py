@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 DEFAULT_ZONE = "Asia/Jakarta"
 
-_EPOCH_NTZ = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+
+
+def _epoch_ntz() -> Column:
+    return F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -25,12 +28,12 @@ def _col(c: Column | str) -> Column:
 
 def utc_wall_clock(instant: Column | str) -> Column:
     """The UTC wall-clock time of an instant, as ``timestamp_ntz``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), _epoch_ntz())
 
 
 def instant_of_utc_wall_clock(wall: Column | str) -> Column:
     """The instant whose UTC wall clock is ``wall`` (the inverse of utc_wall_clock)."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, _col(wall)))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(wall)))
 
 
 def localize(wall_utc: Column | str, zone: Column | str, keep_on_null_zone: bool = True) -> Column:

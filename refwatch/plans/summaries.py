@@ -17,7 +17,10 @@ from refwatch.plans.report import report_of
 from refwatch.plans.state import lead_state
 from refwatch.sources.tables import read_tables
 
-_invalid = ~F.col("is_business_logic_valid")
+
+
+def _invalid():
+    return ~F.col("is_business_logic_valid")
 
 
 def _month(col: str = "referral_at"):
@@ -31,7 +34,7 @@ def _sum_or_zero(cond, value: str = "num_reward_days"):
 def invalid_rate_by_source_of(report: DataFrame) -> DataFrame:
     return (
         report.groupBy("referral_source", "referral_source_category")
-        .agg(F.count(F.lit(1)).alias("referrals"), F.count_if(_invalid).alias("invalid"))
+        .agg(F.count(F.lit(1)).alias("referrals"), F.count_if(_invalid()).alias("invalid"))
         .withColumn("invalid_share", F.col("invalid") / F.col("referrals"))
     )
 
@@ -45,9 +48,9 @@ def monthly_verdict_trend_of(report: DataFrame) -> DataFrame:
     return report.groupBy(_month().alias("month")).agg(
         F.count(F.lit(1)).alias("referrals"),
         F.count_if(F.col("is_business_logic_valid")).alias("valid"),
-        F.count_if(_invalid).alias("invalid"),
+        F.count_if(_invalid()).alias("invalid"),
         _sum_or_zero(F.col("is_business_logic_valid")).alias("reward_days_valid"),
-        _sum_or_zero(_invalid).alias("reward_days_invalid"),
+        _sum_or_zero(_invalid()).alias("reward_days_invalid"),
     )
 
 
@@ -59,7 +62,7 @@ def monthly_verdict_trend(spark: SparkSession, path: str) -> DataFrame:
 def club_verdict_summary_of(report: DataFrame) -> DataFrame:
     return report.groupBy("referrer_homeclub").agg(
         F.count(F.lit(1)).alias("referrals"),
-        F.count_if(_invalid).alias("invalid"),
+        F.count_if(_invalid()).alias("invalid"),
         F.count_distinct("referrer_id").alias("referrers"),
         F.coalesce(F.sum("num_reward_days"), F.lit(0.0)).alias("reward_days"),
     )
@@ -73,7 +76,7 @@ def club_verdict_summary(spark: SparkSession, path: str) -> DataFrame:
 def top_referrers_of(report: DataFrame, k: int = 100) -> DataFrame:
     counts = report.filter(F.col("referrer_id").isNotNull()).groupBy("referrer_id").agg(
         F.count_if(F.col("is_business_logic_valid")).alias("valid_referrals"),
-        F.count_if(_invalid).alias("invalid_referrals"),
+        F.count_if(_invalid()).alias("invalid_referrals"),
     )
     # orderBy + limit plans as a per-partition top-k followed by one merge of k rows per task.
     top = counts.orderBy(F.col("valid_referrals").desc(), F.col("referrer_id").asc()).limit(k)
@@ -93,7 +96,7 @@ def reward_days_liability_of(report: DataFrame) -> DataFrame:
     return rewarded.groupBy("referrer_homeclub", _month().alias("month")).agg(
         F.count(F.lit(1)).alias("rewarded"),
         _sum_or_zero(F.col("is_business_logic_valid")).alias("days_valid"),
-        _sum_or_zero(_invalid).alias("days_invalid"),
+        _sum_or_zero(_invalid()).alias("days_invalid"),
     )
 
 
@@ -122,7 +125,7 @@ def report_summary_of(report: DataFrame) -> DataFrame:
     )
     return pairs.groupBy(F.col("g.dimension").alias("dimension"), F.col("g.value").alias("value")).agg(
         F.count(F.lit(1)).alias("referrals"),
-        F.count_if(_invalid).alias("invalid"),
+        F.count_if(_invalid()).alias("invalid"),
         F.sum("num_reward_days").alias("reward_days"),
     )
 
