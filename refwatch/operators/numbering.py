@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from refwatch.session import materialize
 from refwatch.sources.tables import POS
 
-BUCKET_ROWS = 1 << 20
+# Rows per numbering bucket: each task sorts at most this many input rows, and
+# the offsets table has one row per bucket.
+BUCKET_ROWS = 1 << 16
 
 
 def number_rows(

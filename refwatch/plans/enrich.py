@@ -47,9 +47,13 @@ def source_category(source: Column, lead_category: Column) -> Column:
 
 def referrals_by_id(raw_referrals: DataFrame) -> DataFrame:
     """Cleaned referrals, de-duplicated inside a hash partitioning on referral_id
-    so that later joins on referral_id need no further shuffle of the fact."""
-    titled = title_cased("user_referrals", raw_referrals)
-    return distinct_first(titled.repartition(F.col("referral_id")))
+    so that later joins on referral_id need no further shuffle of the fact.
+
+    Names are title-cased after the shuffle, where the work is spread over all
+    partitions even when the input arrives in a few large row groups.
+    """
+    by_id = raw_referrals.repartition(F.col("referral_id"))
+    return distinct_first(title_cased("user_referrals", by_id))
 
 
 def reward_lookup(clean_rewards_df: DataFrame) -> DataFrame:

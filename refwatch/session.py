@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_CONF = "refwatch.output.dir"
+OUTPUT_DIR_CONF = "spark.refwatch.output.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -36,7 +37,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     if checkpoint_dir(df.sparkSession) is None:
         return df
-    return df.checkpoint(eager=True)
+    # Writing a reliable checkpoint runs the plan once more unless its rows are
+    # cached, so the rows are held for the duration of the write only.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist(blocking=False)
+    return stored
 
 
 def output_root(spark: SparkSession) -> str | None:

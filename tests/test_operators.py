@@ -32,7 +32,7 @@ def test_latest_non_null_mixes_snapshots(spark):
 def test_number_rows_gap_free_and_partition_independent(spark):
     df = positioned(spark.range(0, 5000).withColumn("p", (F.col("id") * 7919) % 5003), "p")
     a = number_rows(df, [F.col(POS)], id_col="n", start=101, bucket_rows=512)
-    b = number_rows(df.repartition(13), [F.col(POS)], id_col="n", start=101, bucket_rows=512)
+    b = number_rows(df.repartition(13), [F.col(POS)], id_col="n", start=101, bucket_rows=300)
     got_a = sorted((r.p, r.n) for r in a.select("p", "n").collect())
     got_b = sorted((r.p, r.n) for r in b.select("p", "n").collect())
     assert got_a == got_b
