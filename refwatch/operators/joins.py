@@ -8,9 +8,11 @@ keep salt 0 on both sides, so matches are unchanged. Hot non-null keys (one
 member refers a tenth of all referrals) are left to adaptive execution's
 skew-join splitting, which can split the left side of a left outer join.
 
-A side is broadcast only when its row count has been checked against a bound;
-otherwise the planner and adaptive execution choose the strategy from runtime
-sizes.
+A side is broadcast only behind a size check: by default the planner
+broadcasts a side whose estimated size is under
+``spark.sql.autoBroadcastJoinThreshold`` and adaptive execution re-checks that
+against runtime sizes; ``broadcast=True`` forces it after counting the side's
+rows against BROADCAST_MAX_ROWS.
 """
 
 from __future__ import annotations
@@ -45,21 +47,21 @@ def left_lookup(
     columns: Sequence[str],
     *,
     broadcast: bool | None = None,
-    salt_nulls: bool = True,
+    salt_nulls: bool = False,
     rename: dict[str, str] | None = None,
 ) -> DataFrame:
     """``left`` left-outer-joined to ``right`` on ``left_key = right_key``,
     adding ``columns`` of ``right`` (renamed by ``rename``).
 
-    Null keys never match. ``broadcast=None`` broadcasts ``right`` only when it
-    has at most BROADCAST_MAX_ROWS rows; True or False forces the choice.
+    Null keys never match. With ``broadcast=None`` (the default) the planner
+    chooses the join from sizes; ``True`` broadcasts ``right`` when a row count
+    shows at most BROADCAST_MAX_ROWS rows and joins normally otherwise.
+    Null-keyed rows are salted only when ``salt_nulls`` is set.
     """
     rename = rename or {}
     right_cols = [F.col(right_key).alias("_rk")] + [F.col(c).alias(rename.get(c, c)) for c in columns]
     r = right.select(*right_cols)
-    if broadcast is None:
-        broadcast = has_at_most(r, BROADCAST_MAX_ROWS)
-    if broadcast:
+    if broadcast and has_at_most(r, BROADCAST_MAX_ROWS):
         joined = left.join(F.broadcast(r), left[left_key] == r["_rk"], "left")
         return joined.drop("_rk")
     if not salt_nulls:

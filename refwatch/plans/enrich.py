@@ -72,16 +72,16 @@ def join_sides(
     """The six left joins over cleaned referrals (with ``_pos``)."""
     df = left_lookup(
         refs, rollup, "referral_id", "user_referral_id", ["created_at", "is_reward_granted"],
-        broadcast=False, salt_nulls=False, rename={"created_at": "_log_created_utc", "is_reward_granted": "_granted"},
+        rename={"created_at": "_log_created_utc", "is_reward_granted": "_granted"},
     )
     df = left_lookup(df, statuses, "user_referral_status_id", "id", ["description"])
     df = left_lookup(df, reward_lookup(rewards), "referral_reward_id", "id", ["reward_value", "reward_type", "reward_days"])
     df = left_lookup(
         df, members, "referrer_id", "user_id",
         ["name", "phone_number", "homeclub", "timezone_homeclub", "membership_expired_at", "is_deleted"],
-        broadcast=False,
+        salt_nulls=True,
     )
-    df = left_lookup(df, leads, "referee_id", "lead_id", ["source_category"], broadcast=False)
+    df = left_lookup(df, leads, "referee_id", "lead_id", ["source_category"], salt_nulls=True)
     tx = transactions.select(
         "transaction_id", "transaction_status", "transaction_at", "transaction_location", "transaction_type",
         "timezone_transaction", "_transaction_utc", F.col(POS).alias("_tx_pos"),
@@ -90,7 +90,7 @@ def join_sides(
         df, tx, "transaction_id", "transaction_id",
         ["transaction_status", "transaction_at", "transaction_location", "transaction_type", "timezone_transaction",
          "_transaction_utc", "_tx_pos"],
-        broadcast=False, rename={"transaction_at": "_transaction_local"},
+        salt_nulls=True, rename={"transaction_at": "_transaction_local"},
     )
     return df
 
@@ -201,7 +201,7 @@ def join_referral_reward(spark: SparkSession, path: str) -> DataFrame:
 def join_referrer(spark: SparkSession, path: str) -> DataFrame:
     t = read_tables(spark, path)
     cols = ["name", "phone_number", "homeclub", "timezone_homeclub", "membership_expired_at", "is_deleted"]
-    df = left_lookup(_refs(t), member_state(clean_members(t.user_logs)), "referrer_id", "user_id", cols, broadcast=False)
+    df = left_lookup(_refs(t), member_state(clean_members(t.user_logs)), "referrer_id", "user_id", cols, salt_nulls=True)
     return df.select("referral_id", "updated_at", "referrer_id", *cols)
 
 
@@ -209,7 +209,7 @@ def join_transaction(spark: SparkSession, path: str) -> DataFrame:
     t = read_tables(spark, path)
     cols = ["transaction_status", "transaction_at", "transaction_location", "transaction_type", "timezone_transaction"]
     df = left_lookup(
-        _refs(t), clean_transactions(t.paid_transactions), "transaction_id", "transaction_id", cols, broadcast=False
+        _refs(t), clean_transactions(t.paid_transactions), "transaction_id", "transaction_id", cols, salt_nulls=True
     )
     return df.select("referral_id", "updated_at", "transaction_id", *cols)
 
@@ -227,7 +227,7 @@ def join_reward_log(spark: SparkSession, path: str) -> DataFrame:
 def join_lead_category(spark: SparkSession, path: str) -> DataFrame:
     t = read_tables(spark, path)
     df = left_lookup(_refs(t), lead_state(clean_leads(t.lead_log)), "referee_id", "lead_id", ["source_category"],
-                     broadcast=False)
+                     salt_nulls=True)
     return df.select("referral_id", "updated_at", "referee_id", "source_category")
 
 
@@ -235,7 +235,7 @@ def source_categories(spark: SparkSession, path: str) -> DataFrame:
     """Each cleaned referral's source category (Online, Offline, the lead's own, Unknown)."""
     t = read_tables(spark, path)
     df = left_lookup(_refs(t), lead_state(clean_leads(t.lead_log)), "referee_id", "lead_id", ["source_category"],
-                     broadcast=False)
+                     salt_nulls=True)
     return df.select(
         "referral_id", "referral_source", "referee_id",
         source_category(F.col("referral_source"), F.col("source_category")).alias("referral_source_category"),

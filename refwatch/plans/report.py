@@ -17,7 +17,7 @@ from refwatch.plans.clean import clean_referrals
 from refwatch.plans.enrich import COMPAT, CORRECTED, enrich
 from refwatch.plans.rules import PREDICATES, judge
 from refwatch.schemas import REPORT, REPORT_COLUMNS
-from refwatch.session import stable_output
+from refwatch.session import materialize, stable_output
 from refwatch.sources.csv import read_csv_table, write_csv_table
 from refwatch.sources.tables import POS, AuditTables, read_tables
 
@@ -70,6 +70,8 @@ def referral_report(spark: SparkSession, path: str) -> DataFrame:
     report = report_of(read_tables(spark, path), COMPAT)
     target = stable_output(spark, "referral_report")
     if target is not None:
+        # Written and returned: materialise once instead of numbering twice.
+        report = materialize(report)
         write_report(report, target)
     return report
 
@@ -79,6 +81,7 @@ def referral_report_corrected(spark: SparkSession, path: str) -> DataFrame:
     report = report_of(read_tables(spark, path), CORRECTED)
     target = stable_output(spark, "referral_report_corrected")
     if target is not None:
+        report = materialize(report)
         write_report(report, target)
     return report
 

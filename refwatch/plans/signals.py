@@ -32,7 +32,7 @@ def shared_phone_referrals(spark: SparkSession, path: str) -> DataFrame:
 def referral_bursts_of(tables: AuditTables, n: int = 10) -> DataFrame:
     refs = referrals_by_id(tables.user_referrals).filter(F.col("referrer_id").isNotNull())
     members = member_state(clean_members(tables.user_logs))
-    df = left_lookup(refs, members, "referrer_id", "user_id", ["timezone_homeclub"], broadcast=False, salt_nulls=False)
+    df = left_lookup(refs, members, "referrer_id", "user_id", ["timezone_homeclub"], salt_nulls=False)
     zone = F.coalesce(F.col("timezone_homeclub"), F.lit(DEFAULT_ZONE))
     day = F.to_date(localize_instant("referral_at", zone))
     return (
@@ -52,7 +52,7 @@ def payment_pairs(tables: AuditTables) -> DataFrame:
     on true instants and the referral's source category."""
     refs = referrals_by_id(tables.user_referrals)
     leads = lead_state(clean_leads(tables.lead_log))
-    refs = left_lookup(refs, leads, "referee_id", "lead_id", ["source_category"], broadcast=False)
+    refs = left_lookup(refs, leads, "referee_id", "lead_id", ["source_category"], salt_nulls=True)
     tx = clean_transactions(tables.paid_transactions).select("transaction_id", "_transaction_utc")
     pairs = refs.filter(F.col("transaction_id").isNotNull()).join(tx, "transaction_id")
     lag = (F.unix_micros("_transaction_utc") - F.unix_micros("referral_at")) / F.lit(_MICROS_PER_HOUR)

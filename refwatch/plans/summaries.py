@@ -140,6 +140,6 @@ def lead_conversion_summary(spark: SparkSession, path: str) -> DataFrame:
     t = read_tables(spark, path)
     refs = referrals_by_id(t.user_referrals).filter(F.col("referral_source") == F.lit(LEAD_SOURCE))
     leads = lead_state(clean_leads(t.lead_log))
-    df = left_lookup(refs, leads, "referee_id", "lead_id", ["source_category", "current_status"], broadcast=False)
+    df = left_lookup(refs, leads, "referee_id", "lead_id", ["source_category", "current_status"], salt_nulls=True)
     df = left_lookup(df, clean_statuses(t.user_referral_statuses), "user_referral_status_id", "id", ["description"])
     return df.groupBy("source_category", "current_status", "description").agg(F.count(F.lit(1)).alias("referrals"))
