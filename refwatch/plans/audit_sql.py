@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cleaning, state and audit queries.
+"""SQL statements (DuckDB dialect) that state what the cleaning, state and audit jobs return.
 
 Each constant states, over views named after the seven input tables, what
 one query returns. The tests compare the Spark jobs with them. Stored order
@@ -438,3 +438,144 @@ SELECT strftime(timezone('UTC', referral_at), '%Y-%m') AS month, count(*) AS ref
        count(DISTINCT referral_id) AS referral_ids
 FROM (SELECT DISTINCT * FROM user_referrals) GROUP BY ALL
 """
+
+# Versions, history, signals and quality -----------------------------------------------
+
+LATEST_REFERRAL_VERSION_SQL = CLEAN_PREFIX + """
+SELECT referral_id,
+       arg_max(referral_at, (updated_at IS NOT NULL, updated_at, _pos)) AS referral_at,
+       arg_max(updated_at, (updated_at IS NOT NULL, updated_at, _pos)) AS updated_at,
+       arg_max(user_referral_status_id, (updated_at IS NOT NULL, updated_at, _pos)) AS user_referral_status_id,
+       arg_max(referral_reward_id, (updated_at IS NOT NULL, updated_at, _pos)) AS referral_reward_id,
+       arg_max(referrer_id, (updated_at IS NOT NULL, updated_at, _pos)) AS referrer_id,
+       arg_max(transaction_id, (updated_at IS NOT NULL, updated_at, _pos)) AS transaction_id,
+       count(*) AS versions
+FROM c_ur WHERE referral_id IS NOT NULL GROUP BY referral_id
+"""
+
+REFERRER_STATE_HISTORY_SQL = CLEAN_PREFIX + """
+SELECT user_id, id, homeclub, timezone_homeclub, membership_expired_at, is_deleted,
+       CASE WHEN first THEN '' ELSE concat_ws(',',
+            CASE WHEN ch_club THEN 'homeclub' END, CASE WHEN ch_zone THEN 'timezone_homeclub' END,
+            CASE WHEN ch_expiry THEN 'membership_expired_at' END, CASE WHEN ch_deleted THEN 'is_deleted' END) END
+         AS changed
+FROM (
+  SELECT *, lag(_pos) OVER w IS NULL AS first,
+         homeclub IS DISTINCT FROM lag(homeclub) OVER w AS ch_club,
+         timezone_homeclub IS DISTINCT FROM lag(timezone_homeclub) OVER w AS ch_zone,
+         membership_expired_at IS DISTINCT FROM lag(membership_expired_at) OVER w AS ch_expiry,
+         is_deleted IS DISTINCT FROM lag(is_deleted) OVER w AS ch_deleted
+  FROM c_ul WHERE user_id IS NOT NULL
+  WINDOW w AS (PARTITION BY user_id ORDER BY membership_expired_at IS NULL, membership_expired_at, _pos))
+WHERE first OR ch_club OR ch_zone OR ch_expiry OR ch_deleted
+"""
+
+SHARED_PHONE_REFERRALS_SQL = CLEAN_PREFIX + """
+SELECT referee_phone, count(DISTINCT referee_id) AS referees, count(*) AS referrals,
+       count(DISTINCT referrer_id) AS referrers
+FROM c_ur WHERE referee_phone IS NOT NULL AND referee_id IS NOT NULL
+GROUP BY referee_phone HAVING count(DISTINCT referee_id) >= 2
+"""
+
+REFERRAL_BURSTS_SQL = CLEAN_PREFIX + """
+SELECT r.referrer_id,
+       CAST(timezone(coalesce(m.timezone_homeclub, 'Asia/Jakarta'), r.referral_at) AS DATE) AS day,
+       count(*) AS referrals, count(DISTINCT r.referee_id) AS referees
+FROM c_ur r LEFT JOIN m_state m ON r.referrer_id = m.user_id
+WHERE r.referrer_id IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 10
+"""
+
+REFERRAL_PAYMENT_LAG_SQL = CLEAN_PREFIX + """
+SELECT category AS referral_source_category, count(*) AS pairs, count(*) FILTER (WHERE lag < 0) AS negative,
+       min(lag) AS min_lag, max(lag) AS max_lag, avg(lag) AS mean_lag
+FROM (
+  SELECT CASE WHEN r.referral_source = 'User Sign Up' THEN 'Online'
+              WHEN r.referral_source = 'Draft Transaction' THEN 'Offline'
+              WHEN r.referral_source = 'Lead' THEN coalesce(l.source_category, 'Unknown')
+              ELSE 'Unknown' END AS category,
+         (epoch_us(t.transaction_utc) - epoch_us(r.referral_at)) / 3600000000.0 AS lag
+  FROM c_ur r JOIN c_pt t ON r.transaction_id = t.transaction_id
+  LEFT JOIN l_state l ON r.referee_id = l.lead_id)
+GROUP BY category
+"""
+
+DUPLICATE_KEY_REPORT_SQL = CLEAN_PREFIX + """
+SELECT 'user_referrals' AS table_name, referral_id AS key_value, count(*) AS distinct_rows
+FROM c_ur WHERE referral_id IS NOT NULL GROUP BY referral_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'paid_transactions', transaction_id, count(*) FROM pt_d
+WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'user_referral_statuses', CAST(id AS VARCHAR), count(*) FROM c_st
+WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2
+UNION ALL
+SELECT 'referral_rewards', CAST(id AS VARCHAR), count(*) FROM c_rw
+WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2
+"""
+
+DISTINCT_ROW_COUNTS_SQL = CLEAN_PREFIX + """
+SELECT 'user_referrals' AS table_name, (SELECT count(*) FROM user_referrals) AS rows,
+       (SELECT count(*) FROM c_ur) AS distinct_rows,
+       (SELECT count(*) FROM user_referrals) - (SELECT count(*) FROM c_ur) AS removed
+UNION ALL SELECT 'user_referral_statuses', (SELECT count(*) FROM user_referral_statuses), (SELECT count(*) FROM c_st),
+       (SELECT count(*) FROM user_referral_statuses) - (SELECT count(*) FROM c_st)
+UNION ALL SELECT 'referral_rewards', (SELECT count(*) FROM referral_rewards), (SELECT count(*) FROM c_rw),
+       (SELECT count(*) FROM referral_rewards) - (SELECT count(*) FROM c_rw)
+UNION ALL SELECT 'user_logs', (SELECT count(*) FROM user_logs), (SELECT count(*) FROM ul_d),
+       (SELECT count(*) FROM user_logs) - (SELECT count(*) FROM ul_d)
+UNION ALL SELECT 'paid_transactions', (SELECT count(*) FROM paid_transactions), (SELECT count(*) FROM pt_d),
+       (SELECT count(*) FROM paid_transactions) - (SELECT count(*) FROM pt_d)
+UNION ALL SELECT 'user_referral_logs', (SELECT count(*) FROM user_referral_logs), (SELECT count(*) FROM c_rl),
+       (SELECT count(*) FROM user_referral_logs) - (SELECT count(*) FROM c_rl)
+UNION ALL SELECT 'lead_log', (SELECT count(*) FROM lead_log), (SELECT count(*) FROM ll_d),
+       (SELECT count(*) FROM lead_log) - (SELECT count(*) FROM ll_d)
+"""
+
+
+def _per_column(select: str) -> str:
+    """One SELECT per column of the seven tables, from their declared schemas."""
+    from refwatch.schemas import INPUT_SCHEMAS
+
+    parts = []
+    for table, schema in INPUT_SCHEMAS.items():
+        for i, field in enumerate(schema.fields):
+            parts.append(select.format(table=table, column=field.name, position=i + 1,
+                                       data_type=field.dataType.simpleString()))
+    return "\nUNION ALL\n".join(parts) + "\n"
+
+
+NULL_COUNT_PROFILE_SQL = _per_column(
+    "SELECT '{table}' AS table_name, '{column}' AS column_name, "
+    "count(*) FILTER (WHERE \"{column}\" IS NULL) AS null_count, count(*) AS rows FROM {table}"
+)
+
+DISTINCT_COUNT_PROFILE_SQL = _per_column(
+    "SELECT '{table}' AS table_name, '{column}' AS column_name, count(DISTINCT \"{column}\") AS distinct_count "
+    "FROM {table}"
+)
+
+TABLE_PROFILE_SQL = _per_column(
+    "SELECT '{table}' AS table_name, '{column}' AS column_name, CAST({position} AS INTEGER) AS position, "
+    "'{data_type}' AS data_type, count(*) FILTER (WHERE \"{column}\" IS NULL) AS null_count, "
+    "count(DISTINCT \"{column}\") AS distinct_count FROM {table}"
+)
+
+
+def _dangling(relation: str, col: str, table: str, key: str) -> str:
+    return (
+        f"SELECT '{relation}' AS relation, count(*) FILTER (WHERE r.{col} IS NULL) AS null_keys, "
+        f"count(*) FILTER (WHERE r.{col} IN (SELECT {key} FROM {table})) AS matched, "
+        f"count(*) FILTER (WHERE r.{col} IS NOT NULL AND r.{col} NOT IN "
+        f"(SELECT {key} FROM {table} WHERE {key} IS NOT NULL)) AS dangling FROM c_ur r"
+    )
+
+
+DANGLING_KEY_REPORT_SQL = CLEAN_PREFIX + "\nUNION ALL\n".join([
+    _dangling("status", "user_referral_status_id", "user_referral_statuses", "id"),
+    _dangling("reward", "referral_reward_id", "referral_rewards", "id"),
+    _dangling("referrer", "referrer_id", "user_logs", "user_id"),
+    _dangling("transaction", "transaction_id", "paid_transactions", "transaction_id"),
+    _dangling("reward_log", "referral_id", "user_referral_logs", "user_referral_id"),
+    _dangling("lead", "referee_id", "lead_log", "lead_id"),
+]) + "\n"

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from refwatch.operators.rows import latest_non_null, latest_row, order_nulls_last
+from refwatch.operators.rows import distinct_first, latest_non_null, latest_row, order_nulls_last
 from refwatch.plans.clean import clean_leads, clean_members, clean_referral_logs, clean_referrals
-from refwatch.session import stable_output
+from refwatch.session import fresh_output
 from refwatch.sources.tables import POS, read_tables
 
 MEMBER_COLUMNS = ("id", "name", "phone_number", "homeclub", "timezone_homeclub", "membership_expired_at", "is_deleted")
@@ -94,29 +94,75 @@ def current_versions(clean_refs: DataFrame) -> DataFrame:
     return winner.join(counts, "referral_id").select("referral_id", *VERSION_COLUMNS, "versions", POS)
 
 
-def merge_versions(current: DataFrame, batch_clean_refs: DataFrame) -> DataFrame:
+def merge_versions(current: DataFrame, history: DataFrame, batch_clean_refs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Upsert a batch of cleaned referral rows into a current-versions table.
 
-    The winner of the union of both is the winner of the two winners, and the
-    version counts add up because a distinct row belongs to exactly one batch.
-    Rows of the batch that repeat a row already counted must be removed by the
-    caller's de-duplication across batches.
+    ``history`` holds every distinct referral row seen so far (data columns and
+    ``_pos``). Batch rows equal to a seen row in every column (null equal to
+    null) are copies and change nothing; the remaining rows are new versions.
+    The winner of the union is the winner of the two winners, and version counts
+    add up. Returns the new (current, history).
     """
-    incoming = current_versions(batch_clean_refs)
+    data = [c for c in batch_clean_refs.columns if c != POS]
+    batch = distinct_first(batch_clean_refs)
+    seen = history.select(*[F.col(c).alias(f"_seen_{c}") for c in data])
+    match = F.col("referral_id") == F.col("_seen_referral_id")
+    for c in data:
+        match = match & F.col(c).eqNullSafe(F.col(f"_seen_{c}"))
+    # Equal rows share referral_id, so the anti-join is keyed on it.
+    fresh = batch.join(seen, match, "left_anti")
+    incoming = current_versions(fresh)
     both = current.unionByName(incoming)
     winner = latest_row(both, "referral_id", _version_order(both), (*VERSION_COLUMNS, POS))
     counts = both.groupBy("referral_id").agg(F.sum("versions").cast("long").alias("versions"))
-    return winner.join(counts, "referral_id").select("referral_id", *VERSION_COLUMNS, "versions", POS)
+    merged = winner.join(counts, "referral_id").select("referral_id", *VERSION_COLUMNS, "versions", POS)
+    return merged, history.unionByName(fresh.select(*history.columns))
+
+
+def upsert_current_versions(spark: SparkSession, target: str, batch_clean_refs: DataFrame) -> DataFrame:
+    """Merge a batch into the current-referrals table stored at ``target``.
+
+    The table is kept in versions ``{target}/v=N`` (``current`` and ``history``);
+    each merge writes the next version from the previous one, so a failed merge
+    leaves the previous version intact. Returns the new current table.
+    """
+    versions = _versions(spark, target)
+    if versions:
+        number, folder = versions[-1]
+        current = spark.read.parquet(f"{folder}/current")
+        history = spark.read.parquet(f"{folder}/history")
+        current, history = merge_versions(current, history, batch_clean_refs)
+        number += 1
+    else:
+        number = 0
+        history = distinct_first(batch_clean_refs)
+        current = current_versions(history)
+    folder = f"{target.rstrip('/')}/v={number:06d}"
+    history.write.mode("overwrite").parquet(f"{folder}/history")
+    current.write.mode("overwrite").parquet(f"{folder}/current")
+    return spark.read.parquet(f"{folder}/current")
+
+
+def _versions(spark: SparkSession, target: str) -> list[tuple[int, str]]:
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(target)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "current/_SUCCESS")):
+            out.append((int(name[2:]), status.getPath().toString()))
+    return sorted(out)
 
 
 def latest_referral_version(spark: SparkSession, path: str) -> DataFrame:
-    """Current row per referral id; merged into the current-referrals table when an
-    output folder is configured (the table is replaced by the merged result)."""
-    current = current_versions(clean_referrals(read_tables(spark, path).user_referrals))
-    target = stable_output(spark, "latest_referral_version")
-    if target is not None:
-        current.write.mode("overwrite").parquet(target)
-        current = spark.read.parquet(target)
+    """Current row per referral id. With an output folder configured, the
+    referrals are merged into a new current-referrals table there."""
+    refs = clean_referrals(read_tables(spark, path).user_referrals)
+    target = fresh_output(spark, "latest_referral_version")
+    current = current_versions(refs) if target is None else upsert_current_versions(spark, target, refs)
     return current.drop(POS)
 
 

@@ -1,4 +1,4 @@
-"""Jobs without a reference SQL statement, checked against brute force, exact round
+"""Jobs without an SQL statement of their result, checked against brute force, exact round
 trips or stated bounds, on small inputs the tests build."""
 
 from __future__ import annotations
@@ -138,12 +138,14 @@ def test_input_validation_counts(spark, odd_dir):
 
 
 def test_latest_version_merge_equals_one_run(spark, small_dir):
-    refs = read_tables(spark, small_dir).user_referrals
     from refwatch.plans.clean import clean_referrals
 
-    cleaned = clean_referrals(refs)
-    first, second = cleaned.filter(F.col(f"{POS}.row") < 200), cleaned.filter(F.col(f"{POS}.row") >= 200)
-    merged = state.merge_versions(state.current_versions(first), second)
+    cleaned = clean_referrals(read_tables(spark, small_dir).user_referrals)
+    # Overlapping batches: rows 200 to 299 arrive twice and must count once.
+    first, second = cleaned.filter(F.col(f"{POS}.row") < 300), cleaned.filter(F.col(f"{POS}.row") >= 200)
+    target = tempfile.mkdtemp(prefix="run-versions-", dir="/tmp") + "/current"
+    state.upsert_current_versions(spark, target, first)
+    merged = state.upsert_current_versions(spark, target, second)
     assert canon(merged.drop(POS).collect()) == canon(state.current_versions(cleaned).drop(POS).collect())
 
 

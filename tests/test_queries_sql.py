@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement equals it, on the small tables and on
+"""Every job with an SQL statement of its result equals it, on the small tables and on
 the odd copy (extra nulls, repeated rows and repeated keys)."""
 
 from __future__ import annotations
@@ -8,7 +8,7 @@ import pytest
 from conftest import assert_same_rows, duck_for
 from refwatch.plans import audit_sql as sql
 from refwatch.plans import clean, enrich, fields, report, state, summaries
-from refwatch.plans import quality
+from refwatch.plans import profile, quality, signals
 from refwatch.streaming import jobs as streaming
 
 CASES = {
@@ -59,6 +59,17 @@ CASES = {
     "streaming_referral_verdicts": (streaming.streaming_referral_verdicts, sql.STREAMING_REFERRAL_VERDICTS_SQL),
     "streaming_log_rollup": (streaming.streaming_log_rollup, sql.STREAMING_LOG_ROLLUP_SQL),
     "streaming_monthly_counts": (streaming.streaming_monthly_counts, sql.STREAMING_MONTHLY_COUNTS_SQL),
+    "latest_referral_version": (state.latest_referral_version, sql.LATEST_REFERRAL_VERSION_SQL),
+    "referrer_state_history": (state.referrer_state_history, sql.REFERRER_STATE_HISTORY_SQL),
+    "shared_phone_referrals": (signals.shared_phone_referrals, sql.SHARED_PHONE_REFERRALS_SQL),
+    "referral_bursts": (signals.referral_bursts, sql.REFERRAL_BURSTS_SQL),
+    "referral_payment_lag": (signals.referral_payment_lag, sql.REFERRAL_PAYMENT_LAG_SQL),
+    "duplicate_key_report": (quality.duplicate_key_report, sql.DUPLICATE_KEY_REPORT_SQL),
+    "distinct_row_counts": (clean.distinct_row_counts, sql.DISTINCT_ROW_COUNTS_SQL),
+    "dangling_key_report": (quality.dangling_key_report, sql.DANGLING_KEY_REPORT_SQL),
+    "null_count_profile": (profile.null_count_profile, sql.NULL_COUNT_PROFILE_SQL),
+    "distinct_count_profile": (profile.distinct_count_profile, sql.DISTINCT_COUNT_PROFILE_SQL),
+    "table_profile": (profile.table_profile, sql.TABLE_PROFILE_SQL),
 }
 
 
@@ -73,18 +84,19 @@ def odd_con(odd_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, small_dir, small_con, name):
+def test_matches_sql_statement(spark, small_dir, small_con, name):
     fn, statement = CASES[name]
     assert_same_rows(fn(spark, small_dir), small_con, statement)
 
 
 ODD_CASES = ("referral_report", "referral_report_corrected", "latest_member_state", "latest_lead_state",
              "referral_log_rollup", "clean_paid_transactions", "report_summary", "transaction_fanout",
-             "top_referrers", "join_transaction")
+             "top_referrers", "join_transaction", "referrer_state_history", "latest_referral_version",
+             "duplicate_key_report", "dangling_key_report", "referral_bursts")
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_con, name):
+def test_matches_sql_statement_on_odd_rows(spark, odd_dir, odd_con, name):
     fn, statement = CASES[name]
     assert_same_rows(fn(spark, odd_dir), odd_con, statement)
 
