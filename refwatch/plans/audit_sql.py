@@ -442,15 +442,14 @@ FROM (SELECT DISTINCT * FROM user_referrals) GROUP BY ALL
 # Versions, history, signals and quality -----------------------------------------------
 
 LATEST_REFERRAL_VERSION_SQL = CLEAN_PREFIX + """
-SELECT referral_id,
-       arg_max(referral_at, (updated_at IS NOT NULL, updated_at, _pos)) AS referral_at,
-       arg_max(updated_at, (updated_at IS NOT NULL, updated_at, _pos)) AS updated_at,
-       arg_max(user_referral_status_id, (updated_at IS NOT NULL, updated_at, _pos)) AS user_referral_status_id,
-       arg_max(referral_reward_id, (updated_at IS NOT NULL, updated_at, _pos)) AS referral_reward_id,
-       arg_max(referrer_id, (updated_at IS NOT NULL, updated_at, _pos)) AS referrer_id,
-       arg_max(transaction_id, (updated_at IS NOT NULL, updated_at, _pos)) AS transaction_id,
-       count(*) AS versions
-FROM c_ur WHERE referral_id IS NOT NULL GROUP BY referral_id
+SELECT referral_id, referral_at, updated_at, user_referral_status_id, referral_reward_id, referrer_id,
+       transaction_id, versions
+FROM (
+  SELECT *, count(*) OVER (PARTITION BY referral_id) AS versions,
+         row_number() OVER (PARTITION BY referral_id
+                            ORDER BY updated_at IS NOT NULL DESC, updated_at DESC, _pos DESC) AS pick
+  FROM c_ur WHERE referral_id IS NOT NULL)
+WHERE pick = 1
 """
 
 REFERRER_STATE_HISTORY_SQL = CLEAN_PREFIX + """
