@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refwatch.functions.time import DEFAULT_ZONE, localize_instant
 from refwatch.operators.numbering import number_rows
 from refwatch.plans.clean import clean_referrals
 from refwatch.plans.enrich import COMPAT, CORRECTED, enrich
-from refwatch.plans.rules import PREDICATES, judge
+from refwatch.plans.rules import PREDICATES, VALID_RULES, first_rule, judge, predicates
 from refwatch.schemas import REPORT, REPORT_COLUMNS
 from refwatch.session import materialize, stable_output
 from refwatch.sources.csv import read_csv_table, write_csv_table
@@ -192,3 +193,34 @@ def deleted_referrer_rewards(spark: SparkSession, path: str) -> DataFrame:
         "referral_details_id", "referral_id", "referrer_id", "num_reward_days", "referral_status",
         "is_business_logic_valid",
     )
+
+
+def verdict_mode_changes_of(tables: AuditTables) -> DataFrame:
+    """Report rows whose deciding rule differs once the two time defects are
+    corrected, with both rules, verdicts and transaction times.
+
+    Both rule sets are evaluated over one enriched plan (the corrected
+    predicates need only the true instants it carries), so the rows and their
+    numbering are the report's own.
+    """
+    enriched = enrich(tables, COMPAT)
+    compat = first_rule(predicates(enriched, COMPAT))
+    corrected = first_rule(predicates(enriched, CORRECTED))
+    zone_tx = F.coalesce(F.col("timezone_transaction"), F.lit(DEFAULT_ZONE))
+    ruled = enriched.withColumns({
+        "rule": compat,
+        "corrected_rule": corrected,
+        "corrected_transaction_at": localize_instant(F.col("_transaction_utc"), zone_tx),
+    })
+    numbered = number_rows(ruled, [F.col(POS), F.col("_tx_pos")], id_col="referral_details_id", start=FIRST_ID)
+    return numbered.filter(F.col("rule") != F.col("corrected_rule")).select(
+        "referral_details_id", "referral_id", "rule", "corrected_rule",
+        F.col("rule").isin(*VALID_RULES).alias("is_business_logic_valid"),
+        F.col("corrected_rule").isin(*VALID_RULES).alias("corrected_is_valid"),
+        "transaction_at", "corrected_transaction_at",
+    )
+
+
+def verdict_mode_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Which report rows change their deciding rule when time is handled correctly."""
+    return verdict_mode_changes_of(read_tables(spark, path))

@@ -65,9 +65,10 @@ def predicates(df: DataFrame, mode: str = "compat") -> dict[str, Column]:
     }
 
 
-def rule_conditions() -> list[tuple[str, Column]]:
-    """(rule, condition) in evaluation order, over predicate columns."""
-    p = {name: F.col(name) for name in (*PREDICATES, "_before_referral")}
+def rule_conditions(p: dict[str, Column] | None = None) -> list[tuple[str, Column]]:
+    """(rule, condition) in evaluation order, over predicate columns or the
+    given predicate expressions."""
+    p = p or {name: F.col(name) for name in (*PREDICATES, "_before_referral")}
     return [
         ("R1", p["has_reward"] & p["is_successful"] & p["has_transaction"] & p["is_paid"] & p["is_new"]
          & p["referrer_active"] & p["membership_valid"] & p["transaction_after_referral"] & p["same_month"]),
@@ -80,8 +81,8 @@ def rule_conditions() -> list[tuple[str, Column]]:
     ]
 
 
-def first_rule() -> Column:
-    conditions = rule_conditions()
+def first_rule(p: dict[str, Column] | None = None) -> Column:
+    conditions = rule_conditions(p)
     name, cond = conditions[0]
     expr = F.when(cond, F.lit(name))
     for name, cond in conditions[1:]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from refwatch.operators.rows import distinct_first, latest_non_null, latest_row, order_nulls_last
 from refwatch.plans.clean import clean_leads, clean_members, clean_referral_logs, clean_referrals
-from refwatch.session import fresh_output
+from refwatch.session import fresh_output, materialize
 from refwatch.sources.tables import POS, read_tables
 
 MEMBER_COLUMNS = ("id", "name", "phone_number", "homeclub", "timezone_homeclub", "membership_expired_at", "is_deleted")
@@ -171,20 +171,39 @@ def latest_referral_version(spark: SparkSession, path: str) -> DataFrame:
 TRACKED = ("homeclub", "timezone_homeclub", "membership_expired_at", "is_deleted")
 
 
-def state_changes(clean_user_logs: DataFrame) -> DataFrame:
+def state_changes(clean_user_logs: DataFrame, partitions: int | None = None) -> DataFrame:
     """Snapshots whose tracked columns differ from the member's previous
-    snapshot (null equal to null), plus each member's first snapshot."""
+    snapshot (null equal to null), plus each member's first snapshot.
+
+    The previous snapshot is found without gathering a member's snapshots in
+    one task: rows are range-partitioned on (member, order), which splits a
+    member with many snapshots over several partitions; ``lag`` runs within
+    each (member, partition) chunk, and the first row of a chunk takes the
+    last row of the member's previous chunk from a table with one row per chunk.
+    """
+    spark = clean_user_logs.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     members = clean_user_logs.filter(F.col("user_id").isNotNull())
-    w = Window.partitionBy("user_id").orderBy(
-        F.col("membership_expired_at").isNull(), F.col("membership_expired_at"), F.col(POS)
+    order = [F.col("membership_expired_at").isNull(), F.col("membership_expired_at"), F.col(POS)]
+    order_key = F.struct(*[o.alias(f"k{i}") for i, o in enumerate(order)])
+    tagged = materialize(
+        members.repartitionByRange(n, F.col("user_id"), *order).withColumn("_chunk", F.spark_partition_id())
     )
-    prev = {c: F.lag(c).over(w) for c in TRACKED}
-    first = F.lag(F.lit(1)).over(w).isNull()
+    tracked = F.struct(*[F.col(c) for c in TRACKED])
+    w = Window.partitionBy("user_id", "_chunk").orderBy(*order)
+    with_prev = tagged.withColumn("_prev", F.lag(tracked).over(w)).withColumn("_first_in_chunk", F.row_number().over(w) == 1)
+    # One row per (member, chunk): the chunk's last snapshot, then the previous chunk's.
+    chunk_last = tagged.groupBy("user_id", "_chunk").agg(F.max_by(tracked, order_key).alias("_last"))
+    chunks = Window.partitionBy("user_id").orderBy("_chunk")
+    chunk_prev = chunk_last.select("user_id", "_chunk", F.lag("_last").over(chunks).alias("_chunk_prev"))
+    joined = with_prev.join(chunk_prev, ["user_id", "_chunk"], "left")
+    prev = F.when(F.col("_first_in_chunk"), F.col("_chunk_prev")).otherwise(F.col("_prev"))
+    first = prev.isNull()
     flags = {f"_ch_{c}": ~F.col(c).eqNullSafe(prev[c]) for c in TRACKED}
-    with_flags = members.withColumn("_first", first).withColumns(flags)
+    flagged = joined.withColumn("_first", first).withColumns(flags)
     changed = F.concat_ws(",", *[F.when(F.col(f"_ch_{c}"), F.lit(c)) for c in TRACKED])
     keep = F.col("_first") | F.greatest(*[F.col(f"_ch_{c}") for c in TRACKED])
-    return with_flags.filter(keep).select(
+    return flagged.filter(keep).select(
         "user_id", "id", *TRACKED, F.when(F.col("_first"), F.lit("")).otherwise(changed).alias("changed")
     )
 

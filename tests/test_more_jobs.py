@@ -180,3 +180,50 @@ def test_quantiles_are_actual_lags_near_their_rank(spark, mid_dir):
             assert v in values
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_state_history_splits_a_hot_member(spark):
+    # Made-up snapshots: one member with 600 snapshots whose club and deletion
+    # flag change every few rows, and a quiet member, over 7 range partitions.
+    import datetime as dt
+
+    rows = []
+    for i in range(600):
+        rows.append((i, "hot", f"CLUB {i // 7 % 3}", "Asia/Jakarta", dt.datetime(2024, 1, 1) + dt.timedelta(days=i // 2),
+                     i % 50 == 0, i))
+    rows += [(1000, "quiet", "CLUB X", None, None, None, 1000), (1001, "quiet", "CLUB X", None, None, None, 1001)]
+    schema = ("id long, user_id string, homeclub string, timezone_homeclub string, "
+              "membership_expired_at timestamp_ntz, is_deleted boolean, p long")
+    from refwatch.sources.tables import positioned
+
+    df = positioned(spark.createDataFrame(rows, schema), "p").drop("p")
+    got = sorted((r.user_id, r.id, r.changed) for r in state.state_changes(df, partitions=7).collect())
+    tracked = ("homeclub", "timezone_homeclub", "membership_expired_at", "is_deleted")
+    want = []
+    by_member = collections.defaultdict(list)
+    for r in rows:
+        by_member[r[1]].append(r)
+    for member, snaps in by_member.items():
+        snaps.sort(key=lambda r: (r[4] is None, r[4] or dt.datetime.min, r[6]))
+        prev = None
+        for r in snaps:
+            values = dict(zip(tracked, r[2:6]))
+            if prev is None:
+                want.append((member, r[0], ""))
+            else:
+                changed = [c for c in tracked if values[c] != prev[c]]
+                if changed:
+                    want.append((member, r[0], ",".join(changed)))
+            prev = values
+    assert got == sorted(want)
+
+
+def test_verdict_mode_changes_match_both_reports(spark, small_dir):
+    con = duck_for(small_dir)
+    compat = {r[0]: r[2] for r in con.sql(sql.VERDICT_REASONS_SQL).fetchall()}
+    corrected_sql = sql.AUDIT_CORRECTED_PREFIX + "SELECT referral_details_id, rule FROM audited"
+    corrected = {r[0]: r[1] for r in con.sql(corrected_sql).fetchall()}
+    want = sorted((i, compat[i], corrected[i]) for i in compat if compat[i] != corrected[i])
+    got = sorted((r.referral_details_id, r.rule, r.corrected_rule)
+                 for r in report.verdict_mode_changes(spark, small_dir).collect())
+    assert got == want
