@@ -5,12 +5,11 @@ the referrer's latest member state, transactions, the event-log roll-up and
 the referee's latest lead state. All keys are exact and case-sensitive, and
 null keys never match.
 
-Join order is chosen for the shuffle, not for the reading: the
-de-duplication of referrals is hash-partitioned by referral_id, so the
-log roll-up (also grouped by that id) joins without moving the fact rows
-again; the two fixed lookups are broadcast after a size check; the
-transaction join, the only one that can fan out, runs last so that fewer
-rows cross the earlier shuffles.
+Join order is chosen for the shuffle, not for the reading: the joins that
+keep one row per referral come first and the transaction join, the only one
+that can fan out, runs last so that fewer rows cross the earlier shuffles.
+Broadcasts are the planner's size-checked choice; null keys of the fact are
+salted and hot keys are split by adaptive skew-join handling.
 """
 
 from __future__ import annotations
@@ -46,14 +45,14 @@ def source_category(source: Column, lead_category: Column) -> Column:
 
 
 def referrals_by_id(raw_referrals: DataFrame) -> DataFrame:
-    """Cleaned referrals, de-duplicated inside a hash partitioning on referral_id
-    so that later joins on referral_id need no further shuffle of the fact.
+    """Cleaned referrals (title-cased names, whole-row distinct at first copy).
 
-    Names are title-cased after the shuffle, where the work is spread over all
-    partitions even when the input arrives in a few large row groups.
+    The distinct hashes on every column and combines map-side, so even a
+    referral id shared by a large share of the rows spreads over many tasks;
+    the joins on referral_id that follow can then be split by adaptive
+    skew-join handling, which an aggregation partitioned on the id could not.
     """
-    by_id = raw_referrals.repartition(F.col("referral_id"))
-    return distinct_first(title_cased("user_referrals", by_id))
+    return distinct_first(title_cased("user_referrals", raw_referrals))
 
 
 def reward_lookup(clean_rewards_df: DataFrame) -> DataFrame:
