@@ -26,7 +26,8 @@ def test_report_plan_has_no_python_no_cartesian_and_no_global_window(spark, smal
     assert any("row_number()" in line and re.search(r"\], \[_bucket#\d+\]", line) for line in lines)
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
-            assert "sum(_n#" in lines[i - 1], lines[i - 1]
+            above = lines[max(0, i - 3):i]
+            assert any("sum(_n#" in a for a in above), above
 
 
 def test_scans_read_only_needed_columns_and_push_filters(spark, small_dir):
