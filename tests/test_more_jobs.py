@@ -8,6 +8,7 @@ import math
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import canon, duck_for
@@ -227,3 +228,14 @@ def test_verdict_mode_changes_match_both_reports(spark, small_dir):
     got = sorted((r.referral_details_id, r.rule, r.corrected_rule)
                  for r in report.verdict_mode_changes(spark, small_dir).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_report_from_csv_exports_equals_report_from_parquet(spark, small_dir, files):
+    from refwatch.sources.csv import read_csv_tables, write_csv_tables
+
+    folder = tempfile.mkdtemp(prefix="run-csv-tables-", dir="/tmp")
+    write_csv_tables(read_tables(spark, small_dir), folder, files=files)
+    from_csv = report.report_of(read_csv_tables(spark, folder))
+    from_parquet = report.report_of(read_tables(spark, small_dir))
+    assert canon(from_csv.collect()) == canon(from_parquet.collect())
