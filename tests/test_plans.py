@@ -40,3 +40,11 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, small_dir):
     scan = [line for line in _plan(selective).splitlines() if "FileScan" in line][0]
     assert "PushedFilters: [IsNotNull(user_referral_id), EqualTo(user_referral_id,x)]" in scan
     assert "source_transaction_id" not in scan and "is_reward_granted" not in scan
+
+
+def test_repeat_quarantine_is_an_equi_join(spark, small_dir):
+    from refwatch.plans.quality import quarantine_of
+
+    plan = _plan(quarantine_of(read_tables(spark, small_dir)))
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan
