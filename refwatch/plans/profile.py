@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from refwatch.plans.quality import union_all
 from refwatch.schemas import REPORT, REPORT_DESCRIPTIONS
-from refwatch.session import stable_output
+from refwatch.session import materialize, stable_output
 from refwatch.sources.tables import POS, AuditTables, read_tables
 
 # Relative standard deviation of the distinct-count sketch.
@@ -75,29 +75,39 @@ def _canonical_text(df: DataFrame, c: str) -> Column:
     return col.cast("string")
 
 
-def approx_distinct_of(name: str, df: DataFrame) -> DataFrame:
-    """HyperLogLog++ distinct estimates for every column of one table.
-
-    The table is unpivoted into narrow (column, value) pairs and one sketch is
-    kept per column group, so the plan holds one sketch buffer, not one per column.
-    """
+def _value_pairs(name: str, df: DataFrame) -> DataFrame:
+    """A table unpivoted into narrow (table_name, column_name, value) rows."""
     data = df.drop(POS) if POS in df.columns else df
-    pairs = data.select(
+    return data.select(
         F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), _canonical_text(data, c).alias("value")) for c in data.columns
         ])).alias("p")
-    ).select("p.column_name", "p.value")
-    est = pairs.groupBy("column_name").agg(F.approx_count_distinct("value", APPROX_DISTINCT_RSD).alias("approx"))
-    columns = df.sparkSession.createDataFrame([(c,) for c in data.columns], "column_name string")
-    return F.broadcast(columns).join(est, "column_name", "left").select(
-        F.lit(name).alias("table_name"), "column_name",
-        F.coalesce(F.col("approx"), F.lit(0)).cast("long").alias("approx_distinct"),
+    ).select(F.lit(name).alias("table_name"), "p.column_name", "p.value")
+
+
+def approx_distinct_of(tables: AuditTables) -> DataFrame:
+    """HyperLogLog++ distinct estimates for every column of every table.
+
+    All tables are unpivoted into narrow (table, column, value) pairs and one
+    aggregation keeps one sketch per (table, column) group, so the plan holds a
+    single sketch buffer however many columns there are.
+    """
+    pairs = union_all([_value_pairs(name, df) for name, df in tables.items()])
+    est = pairs.groupBy("table_name", "column_name").agg(
+        F.approx_count_distinct("value", APPROX_DISTINCT_RSD).alias("approx")
+    )
+    columns = tables.spark.createDataFrame(
+        [(name, c) for name, df in tables.items() for c in df.columns if c != POS], "table_name string, column_name string"
+    )
+    # The column list is a fixed, small table (one row per input column).
+    return F.broadcast(columns).join(est, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", F.coalesce(F.col("approx"), F.lit(0)).cast("long").alias("approx_distinct")
     )
 
 
 def approx_distinct_profile(spark: SparkSession, path: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null values per column (1 % relative deviation)."""
-    return union_all([approx_distinct_of(name, df) for name, df in read_tables(spark, path).items()])
+    return approx_distinct_of(read_tables(spark, path))
 
 
 def table_profile(spark: SparkSession, path: str) -> DataFrame:
@@ -107,6 +117,8 @@ def table_profile(spark: SparkSession, path: str) -> DataFrame:
     target = stable_output(spark, "table_profile")
     if target is None:
         return profile
+    # Written and returned: computed once.
+    profile = materialize(profile)
     profile.write.mode("overwrite").partitionBy("table_name").option("header", True).csv(target)
     return profile
 
