@@ -52,6 +52,13 @@ def report_of(tables: AuditTables, mode: str = COMPAT) -> DataFrame:
     return report_view(audit(tables, mode))
 
 
+def report_rows(tables: AuditTables, mode: str = COMPAT) -> DataFrame:
+    """The report's rows without their numbers, for jobs that only aggregate
+    them: no materialisation and no numbering pass."""
+    judged = judge(enrich(tables, mode), mode)
+    return judged.select(*[F.col(REPORT_RENAMES.get(c, c)).alias(c) for c in REPORT_COLUMNS if c != "referral_details_id"])
+
+
 def write_report(report: DataFrame, path: str) -> None:
     """Write the report as header CSV at ``path`` in id order, replacing earlier output."""
     write_csv_table(report, path, order_by=["referral_details_id"])

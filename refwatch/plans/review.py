@@ -9,7 +9,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refwatch.plans.enrich import enrich
 from refwatch.plans.report import audit, report_view
+from refwatch.plans.rules import judge
 from refwatch.sources.tables import AuditTables, read_tables
 
 SAMPLE_FRACTION = 0.01
@@ -48,7 +50,8 @@ FEATURES = (
 
 def referrer_features(tables: AuditTables) -> DataFrame:
     """Per referrer, behaviour features over its judged report rows."""
-    audited = audit(tables).filter(F.col("referrer_id").isNotNull())
+    # Only aggregated, so the judged rows need no numbering.
+    audited = judge(enrich(tables)).filter(F.col("referrer_id").isNotNull())
     per_day = audited.groupBy("referrer_id", F.to_date("referral_at").alias("day")).agg(F.count(F.lit(1)).alias("n"))
     busiest = per_day.groupBy("referrer_id").agg(F.max("n").alias("busiest_day"))
     base = audited.groupBy("referrer_id").agg(

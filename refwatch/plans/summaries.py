@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from refwatch.operators.joins import left_lookup
 from refwatch.plans.clean import clean_leads, clean_statuses
 from refwatch.plans.enrich import LEAD_SOURCE, referrals_by_id
-from refwatch.plans.report import report_of
+from refwatch.plans.report import report_rows
 from refwatch.plans.state import lead_state
 from refwatch.sources.tables import read_tables
 
@@ -41,7 +41,7 @@ def invalid_rate_by_source_of(report: DataFrame) -> DataFrame:
 
 def invalid_rate_by_source(spark: SparkSession, path: str) -> DataFrame:
     """Share of suspect referrals per referral source and source category."""
-    return invalid_rate_by_source_of(report_of(read_tables(spark, path)))
+    return invalid_rate_by_source_of(report_rows(read_tables(spark, path)))
 
 
 def monthly_verdict_trend_of(report: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def monthly_verdict_trend_of(report: DataFrame) -> DataFrame:
 
 def monthly_verdict_trend(spark: SparkSession, path: str) -> DataFrame:
     """Referrals, valid and suspect counts and reward days per local referral month."""
-    return monthly_verdict_trend_of(report_of(read_tables(spark, path)))
+    return monthly_verdict_trend_of(report_rows(read_tables(spark, path)))
 
 
 def club_verdict_summary_of(report: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def club_verdict_summary_of(report: DataFrame) -> DataFrame:
 
 def club_verdict_summary(spark: SparkSession, path: str) -> DataFrame:
     """Per referrer home club: referrals, suspect referrals, distinct referrers, reward days."""
-    return club_verdict_summary_of(report_of(read_tables(spark, path)))
+    return club_verdict_summary_of(report_rows(read_tables(spark, path)))
 
 
 def top_referrers_of(report: DataFrame, k: int = 100) -> DataFrame:
@@ -88,7 +88,7 @@ def top_referrers_of(report: DataFrame, k: int = 100) -> DataFrame:
 
 def top_referrers(spark: SparkSession, path: str) -> DataFrame:
     """The 100 referrers with the most valid referrals, with their suspect counts."""
-    return top_referrers_of(report_of(read_tables(spark, path)))
+    return top_referrers_of(report_rows(read_tables(spark, path)))
 
 
 def reward_days_liability_of(report: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def reward_days_liability_of(report: DataFrame) -> DataFrame:
 
 def reward_days_liability(spark: SparkSession, path: str) -> DataFrame:
     """Reward days owed per club and month, on valid and on suspect referrals."""
-    return reward_days_liability_of(report_of(read_tables(spark, path)))
+    return reward_days_liability_of(report_rows(read_tables(spark, path)))
 
 
 SUMMARY_DIMENSIONS = ("referral_status", "referral_source_category", "referrer_homeclub", "referral_month")
@@ -132,7 +132,7 @@ def report_summary_of(report: DataFrame) -> DataFrame:
 
 def report_summary(spark: SparkSession, path: str) -> DataFrame:
     """Dashboard figures by status, source category, home club and referral month."""
-    return report_summary_of(report_of(read_tables(spark, path)))
+    return report_summary_of(report_rows(read_tables(spark, path)))
 
 
 def lead_conversion_summary(spark: SparkSession, path: str) -> DataFrame:
