@@ -46,20 +46,17 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
             .agg(F.min("label").alias("nl"))
         )
         hooked = labels.join(neighbour_min, "node").select(
-            "node", F.least(F.col("label"), F.col("nl")).alias("label")
+            "node", F.col("label").alias("_old"), F.least(F.col("label"), F.col("nl")).alias("label")
         )
         parent = hooked.select(F.col("node").alias("p"), F.col("label").alias("pl"))
         jumped = hooked.join(parent, hooked["label"] == parent["p"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label")
+            "node", "_old", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label")
         )
+        # The previous label travels with each row, so convergence is read from
+        # the stored round without another join.
         jumped = materialize(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .filter(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
+        changed = jumped.filter(F.col("label") != F.col("_old")).limit(1).count()
+        labels = jumped.drop("_old")
         if changed == 0:
             break
     else:
