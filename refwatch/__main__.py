@@ -50,7 +50,7 @@ JOBS = {
         quality.duplicate_key_report, quality.transaction_fanout, quality.input_validation,
         quality.audited_report, profile.null_count_profile, profile.distinct_count_profile,
         profile.approx_distinct_profile, profile.table_profile, profile.data_dictionary,
-        network.referral_chain_components, network.referral_reach, review.audit_sample,
+        network.referral_chain_components, network.referral_reach, network.referral_reach_approx, review.audit_sample,
         review.referrer_anomaly_score, incremental.incremental_report_refresh, fields.title_case_names,
         fields.transaction_local_time, fields.reward_days, streaming.streaming_referral_verdicts,
         streaming.streaming_log_rollup, streaming.streaming_monthly_counts,

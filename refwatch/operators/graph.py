@@ -91,3 +91,31 @@ def reachability(edges: DataFrame, src: str, dst: str, max_depth: int = 1000) ->
         visited = materialize(visited.unionByName(new))
         frontier = new
     raise RuntimeError("reachability did not finish within max_depth rounds")
+
+
+def approximate_reach(edges: DataFrame, src: str, dst: str, lg_k: int = 12, max_rounds: int = 1000) -> DataFrame:
+    """(root, reach): an estimate of how many nodes each root reaches by one or
+    more directed edges, without materialising the reachability relation.
+
+    Each node keeps a HyperLogLog sketch of what it reaches; a round merges
+    into every node the sketches of its children. Union is idempotent, so the
+    sketches reach a fixed point (after as many rounds as the longest shortest
+    path); the loop stops when no estimate changes. Memory per node is one
+    sketch of 2^lg_k registers, whatever the size of its reach. A root on a
+    cycle reaches itself and is counted.
+    """
+    e = materialize(clean_edges(edges, src, dst))
+    sketch = materialize(e.groupBy("src").agg(F.hll_sketch_agg("dst", lg_k).alias("h")))
+    estimate = sketch.select("src", F.hll_sketch_estimate("h").alias("n"))
+    for _ in range(max_rounds):
+        children = e.join(sketch.select(F.col("src").alias("_c"), F.col("h").alias("_ch")), e["dst"] == F.col("_c"))
+        merged = sketch.unionByName(children.select("src", F.col("_ch").alias("h")))
+        grown = materialize(merged.groupBy("src").agg(F.hll_union_agg("h").alias("h")))
+        new_estimate = grown.select("src", F.hll_sketch_estimate("h").alias("n"))
+        changed = new_estimate.join(estimate.withColumnRenamed("n", "_old"), "src").filter(
+            F.col("n") != F.col("_old")
+        ).limit(1).count()
+        sketch, estimate = grown, new_estimate
+        if changed == 0:
+            return estimate.select(F.col("src").alias("root"), F.col("n").cast("long").alias("reach"))
+    raise RuntimeError("approximate reach did not converge")

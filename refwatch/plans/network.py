@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refwatch.operators.graph import connected_components, reachability
+from refwatch.operators.graph import approximate_reach, connected_components, reachability
 from refwatch.sources.tables import read_tables
 
 
@@ -39,3 +39,11 @@ def reach_of(referrals: DataFrame) -> DataFrame:
 def referral_reach(spark: SparkSession, path: str) -> DataFrame:
     """For each referrer: people one referral away, people reachable down chains, and the chain depth."""
     return reach_of(read_tables(spark, path).user_referrals)
+
+
+def referral_reach_approx(spark: SparkSession, path: str) -> DataFrame:
+    """For each referrer, an estimate of the people reachable down chains of
+    referrals, from mergeable sketches instead of the full reachability relation;
+    for networks whose exact reach relation is too large to hold."""
+    reach = approximate_reach(read_tables(spark, path).user_referrals, "referrer_id", "referee_id")
+    return reach.select(F.col("root").alias("referrer_id"), F.col("reach").alias("approx_reach"))

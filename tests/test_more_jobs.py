@@ -239,3 +239,12 @@ def test_report_from_csv_exports_equals_report_from_parquet(spark, small_dir, fi
     from_csv = report.report_of(read_csv_tables(spark, folder))
     from_parquet = report.report_of(read_tables(spark, small_dir))
     assert canon(from_csv.collect()) == canon(from_parquet.collect())
+
+
+def test_approximate_reach_is_close_to_exact(spark, mid_dir):
+    exact = {r.referrer_id: r.reach for r in network.referral_reach(spark, mid_dir).collect()}
+    approx = {r.referrer_id: r.approx_reach for r in network.referral_reach_approx(spark, mid_dir).collect()}
+    assert approx.keys() == exact.keys()
+    for k, n in exact.items():
+        # A root on a cycle also counts itself in the estimate.
+        assert abs(approx[k] - n) <= max(2, math.ceil(0.05 * n)), (k, n, approx[k])
