@@ -578,3 +578,41 @@ DANGLING_KEY_REPORT_SQL = CLEAN_PREFIX + "\nUNION ALL\n".join([
     _dangling("reward_log", "referral_id", "user_referral_logs", "user_referral_id"),
     _dangling("lead", "referee_id", "lead_log", "lead_id"),
 ]) + "\n"
+
+CLEAN_TABLES_SQL = CLEAN_PREFIX + """
+SELECT 'user_referrals' AS table_name, count(*) AS rows FROM c_ur
+UNION ALL SELECT 'user_referral_statuses', count(*) FROM c_st
+UNION ALL SELECT 'referral_rewards', count(*) FROM c_rw
+UNION ALL SELECT 'user_logs', count(*) FROM c_ul
+UNION ALL SELECT 'paid_transactions', count(*) FROM c_pt
+UNION ALL SELECT 'user_referral_logs', count(*) FROM c_rl
+UNION ALL SELECT 'lead_log', count(*) FROM c_ll
+"""
+
+
+def _repeats(table: str) -> str:
+    return (f"SELECT '{table}' AS table_name, 'exact_repeat' AS check_name, "
+            f"(SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS violations")
+
+
+def _null_keys(table: str, key: str) -> str:
+    return (f"SELECT '{table}', 'null_key', count(*) FILTER (WHERE {key} IS NULL) FROM {table}")
+
+
+def _unknown_zones(table: str, zone: str) -> str:
+    return (f"SELECT '{table}', 'unknown_zone', count(*) FILTER (WHERE {zone} IS NOT NULL AND {zone} NOT IN "
+            f"(SELECT name FROM pg_timezone_names())) FROM {table}")
+
+
+INPUT_VALIDATION_SQL = "\nUNION ALL\n".join([
+    _repeats("user_referrals"), _repeats("user_referral_statuses"), _repeats("referral_rewards"),
+    _repeats("user_logs"), _repeats("paid_transactions"), _repeats("user_referral_logs"), _repeats("lead_log"),
+    _null_keys("user_referrals", "referral_id"), _null_keys("user_referral_statuses", "id"),
+    _null_keys("referral_rewards", "id"), _null_keys("user_logs", "user_id"),
+    _null_keys("paid_transactions", "transaction_id"), _null_keys("user_referral_logs", "user_referral_id"),
+    _null_keys("lead_log", "lead_id"),
+    _unknown_zones("user_logs", "timezone_homeclub"), _unknown_zones("paid_transactions", "timezone_transaction"),
+    _unknown_zones("lead_log", "timezone_location"),
+    "SELECT 'referral_rewards', 'reward_unparsed', count(*) FILTER (WHERE reward_value IS NOT NULL AND "
+    "NOT regexp_matches(reward_value, '[0-9]')) FROM referral_rewards",
+]) + "\n"

@@ -70,6 +70,8 @@ CASES = {
     "null_count_profile": (profile.null_count_profile, sql.NULL_COUNT_PROFILE_SQL),
     "distinct_count_profile": (profile.distinct_count_profile, sql.DISTINCT_COUNT_PROFILE_SQL),
     "table_profile": (profile.table_profile, sql.TABLE_PROFILE_SQL),
+    "clean_tables": (clean.clean_tables, sql.CLEAN_TABLES_SQL),
+    "input_validation": (quality.input_validation, sql.INPUT_VALIDATION_SQL),
 }
 
 
@@ -92,7 +94,7 @@ def test_matches_sql_statement(spark, small_dir, small_con, name):
 ODD_CASES = ("referral_report", "referral_report_corrected", "latest_member_state", "latest_lead_state",
              "referral_log_rollup", "clean_paid_transactions", "report_summary", "transaction_fanout",
              "top_referrers", "join_transaction", "referrer_state_history", "latest_referral_version",
-             "duplicate_key_report", "dangling_key_report", "referral_bursts")
+             "duplicate_key_report", "dangling_key_report", "referral_bursts", "input_validation")
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
