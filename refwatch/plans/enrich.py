@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refwatch.functions.text import first_number
-from refwatch.functions.time import DEFAULT_ZONE, localize, localize_instant, utc_wall_clock
+from refwatch.functions.time import DEFAULT_ZONE, localize, localize_instant
 from refwatch.operators.joins import left_lookup
 from refwatch.operators.rows import distinct_first
 from refwatch.plans.clean import CleanTables, clean, clean_leads, clean_members, clean_referral_logs, title_cased
