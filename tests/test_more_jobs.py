@@ -248,3 +248,26 @@ def test_approximate_reach_is_close_to_exact(spark, mid_dir):
     for k, n in exact.items():
         # A root on a cycle also counts itself in the estimate.
         assert abs(approx[k] - n) <= max(2, math.ceil(0.05 * n)), (k, n, approx[k])
+
+
+def test_unknown_zone_is_quarantined_and_stops_the_audit(spark, small_dir):
+    from refwatch.plans.quality import InvalidInputError, validate
+
+    folder = tempfile.mkdtemp(prefix="run-badzone-", dir="/tmp")
+    tables = read_tables(spark, small_dir)
+    for name, df in tables.items():
+        if name == "user_logs":
+            # Deliberately corrupted for the test: the first snapshot names a zone that does not exist.
+            df = df.withColumn(
+                "timezone_homeclub",
+                F.when(F.col(f"{POS}.row") == 0, F.lit("Mars/Olympus_Mons")).otherwise(F.col("timezone_homeclub")),
+            )
+        df.drop(POS).repartition(1).write.parquet(f"{folder}/in/{name}.parquet")
+    bad = read_tables(spark, f"{folder}/in")
+    summary = {(r.table_name, r.check_name): r.violations
+               for r in validate(bad, f"{folder}/quarantine").collect()}
+    assert summary[("user_logs", "unknown_zone")] == 1
+    quarantined = spark.read.parquet(f"{folder}/quarantine").filter(F.col("check_name") == "unknown_zone").collect()
+    assert len(quarantined) == 1 and "Mars/Olympus_Mons" in quarantined[0].row
+    with pytest.raises(InvalidInputError):
+        validate(bad, stop_on_unknown_zone=True)
