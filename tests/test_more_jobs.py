@@ -271,3 +271,11 @@ def test_unknown_zone_is_quarantined_and_stops_the_audit(spark, small_dir):
     assert len(quarantined) == 1 and "Mars/Olympus_Mons" in quarantined[0].row
     with pytest.raises(InvalidInputError):
         validate(bad, stop_on_unknown_zone=True)
+
+
+def test_report_csv_rewrite_leaves_one_copy(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="run-report-csv-", dir="/tmp") + "/report"
+    first = report.report_csv_export(spark, small_dir, out).count()
+    again = report.report_csv_export(spark, small_dir, out)
+    assert again.count() == first == report.referral_report(spark, small_dir).count()
+    assert again.select("referral_details_id").distinct().count() == first
