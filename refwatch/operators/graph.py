@@ -23,48 +23,46 @@ def clean_edges(edges: DataFrame, src: str, dst: str) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """(node, component) for every edge end; component is the smallest node id
-    (byte order) of the node's undirected connected component.
+    of the node's undirected connected component.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label. Rounds needed grow with the logarithm of component diameter in
-    practice; ``max_rounds`` guards against a runaway loop.
+    Contraction: each round every node moves to the first node of its closed
+    neighbourhood, edges follow their ends, and edges inside one node vanish.
+    Even rounds take nodes by id, which folds a star around its smallest node at
+    once; odd rounds take them by a hash drawn for the round, which shortens any
+    path by a constant factor on average. So rounds grow with the logarithm of
+    the number of nodes, and edges never multiply.
     """
-    e = clean_edges(edges, src, dst)
-    sym = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    sym = materialize(sym)
-    labels = sym.groupBy("src").agg(F.min("dst").alias("m")).select(
-        F.col("src").alias("node"), F.least(F.col("src"), F.col("m")).alias("label")
-    )
-    labels = materialize(labels)
-    for _ in range(max_rounds):
-        neighbour_min = (
-            sym.join(labels, sym["dst"] == labels["node"])
-            .groupBy(sym["src"].alias("node"))
-            .agg(F.min("label").alias("nl"))
+    links = clean_edges(edges, src, dst)
+    links = materialize(links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
+    labels = links.select(F.col("src").alias("node"), F.col("src").alias("label")).distinct()
+    turn = 0
+    while not links.isEmpty():
+        rank = (lambda c: F.struct(F.lit(0).alias("h"), F.col(c).alias("v"))) if turn % 2 == 0 else (
+            lambda c, turn=turn: F.struct(F.xxhash64(F.lit(turn), F.col(c)).alias("h"), F.col(c).alias("v"))
         )
-        hooked = labels.join(neighbour_min, "node").select(
-            "node", F.col("label").alias("_old"), F.least(F.col("label"), F.col("nl")).alias("label")
+        moves = links.groupBy("src").agg(F.min(rank("dst")).alias("other")).select(
+            F.col("src").alias("old"), F.least(rank("src"), F.col("other"))["v"].alias("new")
         )
-        parent = hooked.select(F.col("node").alias("p"), F.col("label").alias("pl"))
-        jumped = hooked.join(parent, hooked["label"] == parent["p"], "left").select(
-            "node", "_old", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label")
+        moves = materialize(moves)
+        labels = materialize(
+            labels.join(moves, labels["label"] == moves["old"], "left").select("node", F.coalesce("new", "label").alias("label"))
         )
-        # The previous label travels with each row, so convergence is read from
-        # the stored round without another join.
-        jumped = materialize(jumped)
-        changed = jumped.filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped.drop("_old")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.select(F.col("node"), F.col("label").alias("component"))
+        ends = moves.select(F.col("old").alias("old_dst"), F.col("new").alias("new_dst"))
+        links = materialize(
+            links.join(moves, links["src"] == moves["old"])
+            .join(ends, F.col("dst") == F.col("old_dst"))
+            .select(F.col("new").alias("src"), F.col("new_dst").alias("dst"))
+            .where("src != dst")
+            .distinct()
+        )
+        turn += 1
+    smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
+    return labels.join(smallest, "label").select("node", "component")
 
 
-def reachability(edges: DataFrame, src: str, dst: str, max_depth: int = 1000) -> DataFrame:
+def reachability(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """(root, node, distance): every node reachable from ``root`` by one or more
     directed edges, at its shortest distance, excluding the root itself.
 
@@ -74,26 +72,22 @@ def reachability(edges: DataFrame, src: str, dst: str, max_depth: int = 1000) ->
     """
     e = materialize(clean_edges(edges, src, dst))
     frontier = e.select(F.col("src").alias("root"), F.col("dst").alias("node"), F.lit(1).alias("distance"))
-    visited = materialize(frontier)
-    frontier = visited
-    for depth in range(2, max_depth + 1):
+    frontier = visited = materialize(frontier)
+    depth = 1
+    while not frontier.isEmpty():
+        depth += 1
         step = (
             frontier.join(e, frontier["node"] == e["src"])
             .select(frontier["root"], e["dst"].alias("node"))
             .filter(F.col("node") != F.col("root"))
             .distinct()
         )
-        new = materialize(
-            step.join(visited, ["root", "node"], "left_anti").withColumn("distance", F.lit(depth))
-        )
-        if new.limit(1).count() == 0:
-            return visited
-        visited = materialize(visited.unionByName(new))
-        frontier = new
-    raise RuntimeError("reachability did not finish within max_depth rounds")
+        frontier = materialize(step.join(visited, ["root", "node"], "left_anti").withColumn("distance", F.lit(depth)))
+        visited = visited.unionByName(frontier)  # each round's pairs are stored once
+    return visited
 
 
-def approximate_reach(edges: DataFrame, src: str, dst: str, lg_k: int = 12, max_rounds: int = 1000) -> DataFrame:
+def approximate_reach(edges: DataFrame, src: str, dst: str, lg_k: int = 12) -> DataFrame:
     """(root, reach): an estimate of how many nodes each root reaches by one or
     more directed edges, without materialising the reachability relation.
 
@@ -107,7 +101,7 @@ def approximate_reach(edges: DataFrame, src: str, dst: str, lg_k: int = 12, max_
     e = materialize(clean_edges(edges, src, dst))
     sketch = materialize(e.groupBy("src").agg(F.hll_sketch_agg("dst", lg_k).alias("h")))
     estimate = sketch.select("src", F.hll_sketch_estimate("h").alias("n"))
-    for _ in range(max_rounds):
+    while True:
         children = e.join(sketch.select(F.col("src").alias("_c"), F.col("h").alias("_ch")), e["dst"] == F.col("_c"))
         merged = sketch.unionByName(children.select("src", F.col("_ch").alias("h")))
         grown = materialize(merged.groupBy("src").agg(F.hll_union_agg("h").alias("h")))
@@ -118,4 +112,3 @@ def approximate_reach(edges: DataFrame, src: str, dst: str, lg_k: int = 12, max_
         sketch, estimate = grown, new_estimate
         if changed == 0:
             return estimate.select(F.col("src").alias("root"), F.col("n").cast("long").alias("reach"))
-    raise RuntimeError("approximate reach did not converge")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.refwatch.output.dir"
@@ -28,21 +27,35 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a frame that later steps read more than once.
+    """Store a frame that later steps read more than once, and cut its lineage.
 
-    With a shared checkpoint folder the frame is written there (a reliable
-    checkpoint that survives lost executors). Without one it is returned as
-    is; every plan in this package is deterministic, so recomputation gives
-    the same rows.
+    It is written once to the cluster's shared checkpoint folder, so it survives
+    lost executors. Fails when no folder is named, since loops would otherwise
+    compute all their earlier rounds again and again.
     """
     if checkpoint_dir(df.sparkSession) is None:
-        return df
-    # Writing a reliable checkpoint runs the plan once more unless its rows are
-    # cached, so the rows are held for the duration of the write only.
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    stored = cached.checkpoint(eager=True)
-    cached.unpersist(blocking=False)
-    return stored
+        raise RuntimeError("name a shared folder in spark.checkpoint.dir")
+    return df.checkpoint(eager=True)
+
+
+def store_table(df: DataFrame) -> tuple[DataFrame, str]:
+    """Like materialize, as a compressed table in a new folder beside the checkpoints.
+
+    Spark then knows the table's size and reads only the columns asked for. The
+    caller removes the folder with drop_table when nothing reads it any more.
+    """
+    root = checkpoint_dir(df.sparkSession)
+    if root is None:
+        raise RuntimeError("name a shared folder in spark.checkpoint.dir")
+    folder = f"{root.rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder), folder
+
+
+def drop_table(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that store_table made in this run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def output_root(spark: SparkSession) -> str | None:
