@@ -7,10 +7,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refwatch.llm import decontaminate, jaccard_join, line_dedup
+from refwatch.llm import decontaminate, jaccard_join, line_dedup, outliers, packing
 from refwatch.session import checkpoint_dir
 
 
+def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drops documents that the quality rules reject."""
+    return outliers.judge_quality(docs).where("kept").select(docs.columns)
+
+
 def deduplicated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Takes lines out that an earlier document holds too."""
     return with_new_text(docs, line_dedup.drop_shared_lines(docs))
@@ -35,10 +40,17 @@ def with_new_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
     return changed.select(docs.columns)
 
 
+def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The token sequences to train on."""
+    return packing.packed_pieces(docs)
+
+
 STAGES = [
+    ("quality rules", good_documents),
     ("line dedup", deduplicated_lines),
     ("near duplicates", without_near_duplicates),
     ("benchmark decontamination", decontaminated),
+    ("packing", packed),
 ]
 
 
