@@ -9,8 +9,6 @@ zone's own daylight-saving rules. An unknown zone name fails the job.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,7 +17,8 @@ DEFAULT_ZONE = "Asia/Jakarta"
 
 
 def _epoch_ntz() -> Column:
-    return F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    # Text, because a Python datetime would be read in the zone of the driver's operating system.
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:

@@ -1,18 +1,12 @@
 """Left lookups that hold up under skew.
 
 Spark hashes every null join key to the same partition, and in the referral
-fact table a quarter of referrer and transaction keys are null. A null key
-never matches under SQL equality, so such rows are spread over many
-partitions with a salt column that only null-keyed rows vary; matching rows
-keep salt 0 on both sides, so matches are unchanged. Hot non-null keys (one
-member refers a tenth of all referrals) are left to adaptive execution's
-skew-join splitting, which can split the left side of a left outer join.
-
-A side is broadcast only behind a size check: by default the planner
-broadcasts a side whose estimated size is under
-``spark.sql.autoBroadcastJoinThreshold`` and adaptive execution re-checks that
-against runtime sizes; ``broadcast=True`` forces it after counting the side's
-rows against BROADCAST_MAX_ROWS.
+fact table a quarter of referrer and transaction keys are null. A null key never
+matches, so such rows can go anywhere: both sides are joined on one value made
+of the key and a salt, which is 0 for every real key and differs between rows
+without one. The value is new on both sides, so each side is shuffled for the
+join, and adaptive execution can split hot keys (one member refers a tenth of
+all referrals).
 """
 
 from __future__ import annotations
@@ -24,20 +18,6 @@ from pyspark.sql import functions as F
 
 from refwatch.sources.tables import POS
 
-# Fixed lookup tables above this many rows are not broadcast.
-BROADCAST_MAX_ROWS = 100_000
-
-_SALT = "_salt"
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; stops reading after max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def null_salt_buckets(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-
 
 def left_lookup(
     left: DataFrame,
@@ -46,31 +26,21 @@ def left_lookup(
     right_key: str,
     columns: Sequence[str],
     *,
-    broadcast: bool | None = None,
     salt_nulls: bool = False,
     rename: dict[str, str] | None = None,
 ) -> DataFrame:
     """``left`` left-outer-joined to ``right`` on ``left_key = right_key``,
     adding ``columns`` of ``right`` (renamed by ``rename``).
 
-    Null keys never match. With ``broadcast=None`` (the default) the planner
-    chooses the join from sizes; ``True`` broadcasts ``right`` when a row count
-    shows at most BROADCAST_MAX_ROWS rows and joins normally otherwise.
-    Null-keyed rows are salted only when ``salt_nulls`` is set.
+    Null keys never match. The planner chooses the join from the sides' sizes.
+    Null-keyed rows are spread only when ``salt_nulls`` is set.
     """
     rename = rename or {}
-    right_cols = [F.col(right_key).alias("_rk")] + [F.col(c).alias(rename.get(c, c)) for c in columns]
-    r = right.select(*right_cols)
-    if broadcast and has_at_most(r, BROADCAST_MAX_ROWS):
-        joined = left.join(F.broadcast(r), left[left_key] == r["_rk"], "left")
-        return joined.drop("_rk")
+    r = right.select(F.col(right_key).alias("_rk"), *[F.col(c).alias(rename.get(c, c)) for c in columns])
     if not salt_nulls:
         return left.join(r, left[left_key] == r["_rk"], "left").drop("_rk")
-    buckets = null_salt_buckets(left)
-    salt_source = F.col(POS) if POS in left.columns else F.struct(*[F.col(c) for c in left.columns])
-    salted = left.withColumn(
-        _SALT, F.when(F.col(left_key).isNull(), F.pmod(F.xxhash64(salt_source), F.lit(buckets))).otherwise(F.lit(0))
-    )
-    r = r.withColumn(_SALT, F.lit(0).cast("long"))
-    joined = salted.join(r, (salted[left_key] == r["_rk"]) & (salted[_SALT] == r[_SALT]), "left")
-    return joined.drop("_rk").drop(_SALT)
+    row = F.col(POS) if POS in left.columns else F.struct(*[F.col(c) for c in left.columns])
+    salt = F.when(F.col(left_key).isNull(), F.xxhash64(row).bitwiseOR(F.lit(1))).otherwise(F.lit(0).cast("long"))
+    salted = left.withColumn("_lk", F.struct(F.col(left_key).alias("key"), salt.alias("salt")))
+    r = r.where(F.col("_rk").isNotNull()).withColumn("_rk", F.struct(F.col("_rk").alias("key"), F.lit(0).cast("long").alias("salt")))
+    return salted.join(r, salted["_lk"] == r["_rk"], "left").drop("_rk", "_lk")

@@ -218,7 +218,7 @@ def join_reward_log(spark: SparkSession, path: str) -> DataFrame:
     rollup = log_rollup(clean_referral_logs(t.user_referral_logs))
     df = left_lookup(
         _refs(t), rollup, "referral_id", "user_referral_id", ["created_at", "is_reward_granted"],
-        broadcast=False, salt_nulls=False, rename={"created_at": "log_created_at"},
+        salt_nulls=False, rename={"created_at": "log_created_at"},
     )
     return df.select("referral_id", "updated_at", "log_created_at", "is_reward_granted")
 

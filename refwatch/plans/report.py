@@ -66,7 +66,7 @@ def write_report(report: DataFrame, path: str) -> None:
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """Read a written report back with the report schema."""
-    return read_csv_table(spark, path, REPORT)
+    return read_csv_table(spark, path, REPORT, null_tokens=("",))  # only an empty cell was a null
 
 
 def referral_report(spark: SparkSession, path: str) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refwatch.plans.enrich import enrich
 from refwatch.plans.report import audit, report_view
 from refwatch.plans.rules import judge
+from refwatch.session import materialize
 from refwatch.sources.tables import AuditTables, read_tables
 
 SAMPLE_FRACTION = 0.01
@@ -48,6 +49,10 @@ FEATURES = (
 )
 
 
+# Share of all referrers from which a cluster counts as typical behaviour.
+TYPICAL_SHARE = 0.05
+
+
 def referrer_features(tables: AuditTables) -> DataFrame:
     """Per referrer, behaviour features over its judged report rows."""
     # Only aggregated, so the judged rows need no numbering.
@@ -80,24 +85,27 @@ def referrer_features(tables: AuditTables) -> DataFrame:
 
 def anomaly_scores(features: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """Fit k-means on standardised features and score each referrer by its
-    distance to the nearest cluster centre: far from every typical behaviour
-    means unusual. Training and scoring run distributed in Spark ML; only the k
+    distance to the nearest typical centre: far from every typical behaviour
+    means unusual. A cluster is typical if it holds at least TYPICAL_SHARE of all
+    referrers, so one that an extreme referrer has to itself doesn't hide it. Training and scoring run distributed in Spark ML; only the k
     centres (k times the feature count numbers) are held on the driver."""
     clean = features.na.fill(0.0, list(FEATURES))
-    # k-means needs at least k points; a tiny input gets fewer clusters.
-    k = max(1, min(k, clean.limit(k).count()))
+    if clean.isEmpty():
+        return clean.select("referrer_id", *FEATURES, F.lit(0).alias("cluster"), F.lit(0.0).alias("anomaly_score"))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="_raw", handleInvalid="keep")
     scaler = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True)
     kmeans = KMeans(featuresCol="_x", predictionCol="cluster", k=k, seed=seed)
     model = Pipeline(stages=[assembler, scaler, kmeans]).fit(clean)
-    centres = [list(map(float, c)) for c in model.stages[-1].clusterCenters()]
     scored = model.transform(clean).withColumn("_xa", vector_to_array("_x"))
-    centre_table = F.array(*[F.array(*[F.lit(v) for v in c]) for c in centres])
-    own = F.element_at(centre_table, F.col("cluster") + 1)
-    dist = F.sqrt(F.aggregate(
-        F.zip_with(F.col("_xa"), own, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v
-    ))
-    out = scored.withColumn("anomaly_score", dist)
+    sizes = {row["cluster"]: row["count"] for row in scored.groupBy("cluster").count().collect()}  # k rows at most
+    least = TYPICAL_SHARE * sum(sizes.values())
+    typical = [c.tolist() for i, c in enumerate(model.stages[-1].clusterCenters()) if sizes.get(i, 0) >= least]
+
+    def distance(centre: list[float]) -> Column:
+        squares = F.zip_with("_xa", F.array(*map(F.lit, centre)), lambda a, b: (a - b) * (a - b))
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+
+    out = scored.withColumn("anomaly_score", F.array_min(F.array(*map(distance, typical))))
     # A distributed sort: the most unusual referrers come first.
     return out.select("referrer_id", *FEATURES, "cluster", "anomaly_score").orderBy(
         F.col("anomaly_score").desc(), F.col("referrer_id")
@@ -106,4 +114,4 @@ def anomaly_scores(features: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
 
 def referrer_anomaly_score(spark: SparkSession, path: str) -> DataFrame:
     """Every referrer's anomaly score, most unusual first."""
-    return anomaly_scores(referrer_features(read_tables(spark, path)))
+    return anomaly_scores(materialize(referrer_features(read_tables(spark, path))))

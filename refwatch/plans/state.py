@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from refwatch.operators.rows import distinct_first, latest_non_null, latest_row, order_nulls_last
 from refwatch.plans.clean import clean_leads, clean_members, clean_referral_logs, clean_referrals
-from refwatch.session import fresh_output, materialize
+from refwatch.session import input_output, materialize
 from refwatch.sources.tables import POS, read_tables
 
 MEMBER_COLUMNS = ("id", "name", "phone_number", "homeclub", "timezone_homeclub", "membership_expired_at", "is_deleted")
@@ -159,9 +159,9 @@ def _versions(spark: SparkSession, target: str) -> list[tuple[int, str]]:
 
 def latest_referral_version(spark: SparkSession, path: str) -> DataFrame:
     """Current row per referral id. With an output folder configured, the
-    referrals are merged into a new current-referrals table there."""
+    referrals are merged into the current-referrals table that earlier runs over ``path`` left there."""
     refs = clean_referrals(read_tables(spark, path).user_referrals)
-    target = fresh_output(spark, "latest_referral_version")
+    target = input_output(spark, "latest_referral_version", path)
     current = current_versions(refs) if target is None else upsert_current_versions(spark, target, refs)
     return current.drop(POS)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +77,13 @@ def fresh_output(spark: SparkSession, name: str) -> str | None:
     return f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
 
 
+def input_output(spark: SparkSession, name: str, path: str) -> str | None:
+    """The fixed folder of job ``name`` for the input ``path``, where a later run goes on."""
+    root = output_root(spark)
+    key = hashlib.sha256(path.rstrip("/").encode()).hexdigest()[:16]
+    return None if root is None else f"{root.rstrip('/')}/{name}/{key}"
+
+
 def stable_output(spark: SparkSession, name: str) -> str | None:
     """The fixed folder of job ``name``: reruns replace what is there."""
     root = output_root(spark)

@@ -10,7 +10,6 @@ large streams).
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from refwatch.plans.clean import title_cased
 from refwatch.plans.enrich import enrich
 from refwatch.plans.rules import judge
 from refwatch.schemas import INPUT_SCHEMAS
-from refwatch.session import checkpoint_dir, output_root
+from refwatch.session import input_output
 from refwatch.sources.tables import POS, read_tables, scan_position
 
 
@@ -34,20 +33,19 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # A glob on the table's name lets the source watch the parent folder for it.
+    # Batches may arrive in folders of their own, as the batch reader accepts them.
+    reader = reader.option("recursiveFileLookup", True)
     pattern = f"{path.rstrip('/')}/{name}.parq[u]et"
     return reader.parquet(pattern).withColumn(POS, scan_position())
 
 
-def _locations(spark: SparkSession, name: str, out: str | None, checkpoint: str | None) -> tuple[str, str]:
-    root = out or output_root(spark)
-    ckpt_root = checkpoint_dir(spark) or root
-    if root is None or ckpt_root is None:
+def _locations(spark: SparkSession, name: str, path: str, out: str | None, checkpoint: str | None) -> tuple[str, str]:
+    """Output and progress folders, the same for each run over ``path``, so that a restart goes on where it stopped."""
+    fixed = input_output(spark, name, path)
+    if fixed is None and not (out and checkpoint):
         raise ValueError(f"{name} needs an output folder and a checkpoint folder")
-    run = uuid.uuid4().hex
-    return (
-        out or f"{root.rstrip('/')}/{name}/{run}",
-        checkpoint or f"{ckpt_root.rstrip('/')}/streams/{name}/{run}",
-    )
+    target = out or f"{fixed}/rows"
+    return target, checkpoint or (f"{out.rstrip('/')}-progress" if out else f"{fixed}/progress")
 
 
 # Verdicts -----------------------------------------------------------------------------
@@ -73,7 +71,7 @@ def run_referral_verdicts(spark: SparkSession, path: str, out: str | None = None
     Parquet table ``out``; returns the table's folder. Rerunning with the same
     ``checkpoint`` resumes where the last run stopped (the file sink commits
     each micro-batch exactly once)."""
-    out, checkpoint = _locations(spark, "streaming_referral_verdicts", out, checkpoint)
+    out, checkpoint = _locations(spark, "streaming_referral_verdicts", path, out, checkpoint)
     query = (
         referral_verdict_stream(spark, path)
         .writeStream.format("parquet")
@@ -144,7 +142,7 @@ def latest_version(spark: SparkSession, table: str, before: int | None = None) -
 
 def run_log_rollup(spark: SparkSession, path: str, out: str | None = None, checkpoint: str | None = None) -> str:
     """Process every arrived log event and upsert the roll-up state table ``out``."""
-    out, checkpoint = _locations(spark, "streaming_log_rollup", out, checkpoint)
+    out, checkpoint = _locations(spark, "streaming_log_rollup", path, out, checkpoint)
     query = (
         log_rollup_stream(spark, path)
         .writeStream.outputMode("update")
@@ -185,7 +183,7 @@ def monthly_count_streams(spark: SparkSession, path: str) -> tuple[DataFrame, Da
 
 
 def run_monthly_counts(spark: SparkSession, path: str, out: str | None = None, checkpoint: str | None = None) -> str:
-    out, checkpoint = _locations(spark, "streaming_monthly_counts", out, checkpoint)
+    out, checkpoint = _locations(spark, "streaming_monthly_counts", path, out, checkpoint)
     rows, ids = monthly_count_streams(spark, path)
     for name, stream in (("rows", rows), ("ids", ids)):
         query = (

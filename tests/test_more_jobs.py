@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import canon, duck_for
+from comparing import canon, duck_for
 from refwatch.operators.graph import connected_components, reachability
 from refwatch.plans import audit_sql as sql
 from refwatch.plans import incremental, network, profile, quality, report, review, signals, state

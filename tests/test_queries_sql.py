@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_for
+from comparing import assert_same_rows, duck_for
 from refwatch.plans import audit_sql as sql
 from refwatch.plans import clean, enrich, fields, report, state, summaries
 from refwatch.plans import profile, quality, signals
