@@ -42,7 +42,7 @@ def test_number_rows_gap_free_and_partition_independent(spark):
 def test_left_lookup_null_keys_never_match(spark):
     left = positioned(spark.createDataFrame([("a", 0), (None, 1), ("A", 2), ("z", 3)], "k string, p int"), "p")
     right = spark.createDataFrame([("a", 1), ("a", 2), (None, 9)], "key string, v int")
-    for broadcast in (True, False):
-        out = left_lookup(left, right, "k", "key", ["v"], broadcast=broadcast)
+    for salt_nulls in (True, False):
+        out = left_lookup(left, right, "k", "key", ["v"], salt_nulls=salt_nulls)
         got = sorted((r.p, r.v) for r in out.collect())
         assert got == [(0, 1), (0, 2), (1, None), (2, None), (3, None)]
