@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refwatch.llm.texts import LOWER, add_columns, documents, flat_map, grams, real_id, result, with_ids, word_hashes
@@ -20,6 +20,10 @@ COUNT_BLOCK = 1_000_000
 #: Below this many shingles each one is a sketch cell of its own, so that no sketch is too empty to match.
 SMALL_SET = 64
 
+#: Length of the parity sketches of bits, in words of 64 bits, and the columns that hold them.
+BIT_WORDS = 16
+BITS = [f"bits_{i}" for i in range(BIT_WORDS)]
+
 
 def shingles(text: bytes, size: int) -> np.ndarray:
     """The distinct runs of `size` words in any case; of fewer words, the whole text as one."""
@@ -109,6 +113,47 @@ def verify(size: int, percent: int):
     return similar
 
 
+def parity_bits(size: int):
+    """Each shingle flips one of 64 * BIT_WORDS bits: sets differ in at least as many shingles as their bits do."""
+
+    def bits_of(row_id: int, text: bytes):
+        flips = np.bincount((shingles(text, size) >> np.uint64(20)).astype(np.int64) % (64 * BIT_WORDS), minlength=64 * BIT_WORDS)
+        yield row_id, *np.packbits(flips & 1).view(np.int64).tolist()
+
+    return bits_of
+
+
+def may_link(percent: int) -> Column:
+    """Whether unconnected documents x and y of one cell can be similar, by the sizes of their sets and their bits."""
+    apart = " + ".join(f"bit_count(x.{b} ^ y.{b})" for b in BITS)
+    return F.expr(
+        f"x.key = y.key and x.part != y.part and least(x.n, y.n) * 100 >= greatest(x.n, y.n) * {percent}"
+        f" and ({apart}) * {100 + percent} <= (x.n + y.n) * {100 - percent}"
+    )
+
+
+def open_members(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows of the cells whose documents aren't all connected yet, with each document's connected `part`."""
+    labelled = members.join(groups, members["id"] == groups["node"], "left").drop("node").withColumn(
+        "part", F.coalesce("component", "id")
+    ).drop("component")
+    open_keys = labelled.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
+    return labelled.join(open_keys, "key")
+
+
+def part_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs `a` < `b` that may be similar: in each cell, every document outside the largest part with one inside.
+
+    Each cell draws its own document of that part, so a document meets several of them.
+    """
+    drawn = F.min_by(F.struct("id", "n", "part", *BITS), F.xxhash64("key", "id"))
+    tops = members.groupBy("key", "part").agg(F.count("*").alias("c"), drawn.alias("top")).groupBy("key").agg(
+        F.max_by("top", F.struct("c", "part")).alias("top")
+    )
+    pairs = members.alias("x").join(tops.select("key", "top.*").alias("y"), may_link(percent))
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
     """Component of each document under the links "shares at least `percent` % of the shingles of both".
 
@@ -125,14 +170,15 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
     their first d + 1 cells in the same order, similar ones meet in a cell. Cells of rare shingles come
     first, so a passage in many documents brings few of them together. Candidates are verified on the texts.
 
-    Each document is compared first with one document that shares most cells with it. Only documents that
-    share a cell and aren't connected by then are compared pair by pair, so a large group of copies costs
-    one comparison for each copy.
+    Each document is compared first with one document that shares most cells with it. Documents that share a cell
+    and aren't connected by then meet again: first each one with a document of the largest connected part in each
+    of its cells, then all that are still apart. A finer parity sketch, of bits, rules most of these pairs out within
+    the join. So a large group of copies costs a few comparisons for each copy, not one for each pair.
     """
     spark, texts = docs.sparkSession, with_ids(docs)
-    by_id = texts.repartition("id")
 
-    def linked(pairs: DataFrame) -> DataFrame:
+    def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        by_id = texts.repartition("id")
         first = by_id.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
         second = by_id.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
         rows = pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
@@ -140,7 +186,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
 
     keys = flat_map(texts, sketch_keys(size, percent, frequent_shingles(texts, size)), "id long, n int, keys array<long>")
     in_order = Window.partitionBy("key").orderBy("id")
-    met, folder = store_table(
+    met, met_folder = store_table(
         keys.select("id", "n", F.explode("keys").alias("key"))
         .select("key", "id", "n", F.first("id").over(in_order).alias("least"), F.lead("id").over(in_order).alias("next"))
         .where("least < id or least < next")
@@ -151,29 +197,28 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
         .groupBy("id").agg(F.max_by("least", F.struct("count", -F.col("least"))).alias("a"))
         .select("a", F.col("id").alias("b"))
     )
-    links = linked(tried)
+    links = linked(tried, texts)
     groups = materialize(connected_components(links, "a", "b"))
 
-    labelled = met.drop("least").join(groups, met["id"] == groups["node"], "left").select(
-        "key", "id", "n", F.coalesce("component", "id").alias("part")
-    )
-    open_keys = labelled.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
-    members = materialize(labelled.join(open_keys, "key"))
-    other = members.select("key", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("part").alias("part_b"))
-    rest = (
-        members.withColumnRenamed("id", "a").join(other, "key")
-        .where(F.expr(f"a < b and part != part_b and least(n, n_b) * 100 >= greatest(n, n_b) * {percent}"))
-        .select("a", "b").distinct()
-        .join(tried, ["a", "b"], "left_anti")
-    )
-    more = linked(rest)
-    drop_table(spark, folder)
+    members = materialize(open_members(met.drop("least"), groups))
+    open_texts, open_folder = store_table(texts.join(members.select("id").distinct(), "id", "left_semi"))
+    drop_table(spark, met_folder)
+    members = materialize(members.join(flat_map(open_texts, parity_bits(size), ", ".join(f"{c} long" for c in ["id", *BITS])), "id"))
+    more = linked(part_pairs(members, percent).join(tried, ["a", "b"], "left_anti"), open_texts)
     if not more.isEmpty():
-        groups = materialize(connected_components(links.unionByName(more), "a", "b"))
+        groups = materialize(connected_components(groups.toDF("a", "b").unionByName(more), "a", "b"))
+        members = materialize(open_members(members.drop("part"), groups))
 
-    counted = add_columns(
-        with_ids(docs, carry=True), lambda text: (len(shingles(text, size)), text.decode("utf-8", "replace")), ["text"], "n_shingles long, text string"
+    rest = members.alias("x").join(members.alias("y"), may_link(percent) & F.expr("x.id < y.id")).select(
+        F.col("x.id").alias("a"), F.col("y.id").alias("b")
     )
+    more = linked(rest.distinct().join(tried, ["a", "b"], "left_anti"), open_texts)
+    drop_table(spark, open_folder)
+    if not more.isEmpty():
+        groups = materialize(connected_components(groups.toDF("a", "b").unionByName(more), "a", "b"))
+
+    counted = add_columns(with_ids(docs, carry=True), lambda text: (len(shingles(text, size)),), ["text"], "n_shingles long")
+    counted = counted.withColumn("text", F.col("text").cast("string"))
     out = counted.join(groups, counted["id"] == groups["node"], "left").withColumn("component_id", F.coalesce("component", real_id()))
     return result(out, "n_shingles", "component_id", "text")
 
