@@ -123,13 +123,15 @@ def parity_bits(size: int):
     return bits_of
 
 
-def may_link(percent: int) -> Column:
-    """Whether unconnected documents x and y of one cell can be similar, by the sizes of their sets and their bits."""
-    apart = " + ".join(f"bit_count(x.{b} ^ y.{b})" for b in BITS)
-    return F.expr(
-        f"x.key = y.key and x.part != y.part and least(x.n, y.n) * 100 >= greatest(x.n, y.n) * {percent}"
-        f" and ({apart}) * {100 + percent} <= (x.n + y.n) * {100 - percent}"
-    )
+def sizes_allow(percent: int) -> Column:
+    """Whether unconnected documents x and y of one cell can be similar by the sizes of their sets."""
+    return F.expr(f"x.key = y.key and x.part != y.part and least(x.n, y.n) * 100 >= greatest(x.n, y.n) * {percent}")
+
+
+def bits_allow(percent: int, x: str, y: str, both: str) -> Column:
+    """Whether parity bits of x and y differ in no more places than similar sets of `both` shingles together."""
+    apart = " + ".join(f"bit_count({x}.{b} ^ {y}.{b})" for b in BITS)
+    return F.expr(f"({apart}) * {100 + percent} <= ({both}) * {100 - percent}")
 
 
 def open_members(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -141,17 +143,20 @@ def open_members(members: DataFrame, groups: DataFrame) -> DataFrame:
     return labelled.join(open_keys, "key")
 
 
-def part_pairs(members: DataFrame, percent: int) -> DataFrame:
+def part_pairs(members: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
     """Pairs `a` < `b` that may be similar: in each cell, every document outside the largest part with one inside.
 
     Each cell draws its own document of that part, so a document meets several of them.
     """
-    drawn = F.min_by(F.struct("id", "n", "part", *BITS), F.xxhash64("key", "id"))
+    drawn = F.min_by(F.struct("id", "n", "part"), F.xxhash64("key", "id"))
     tops = members.groupBy("key", "part").agg(F.count("*").alias("c"), drawn.alias("top")).groupBy("key").agg(
         F.max_by("top", F.struct("c", "part")).alias("top")
     )
-    pairs = members.alias("x").join(tops.select("key", "top.*").alias("y"), may_link(percent))
-    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    pairs = members.alias("x").join(tops.select("key", "top.*").alias("y"), sizes_allow(percent)).select(
+        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"), F.expr("x.n + y.n").alias("both")
+    ).distinct()
+    near = pairs.join(bits.alias("s"), F.expr("a = s.id")).join(bits.alias("t"), F.expr("b = t.id"))
+    return near.where(bits_allow(percent, "s", "t", "both")).select("a", "b").distinct()
 
 
 def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
@@ -203,15 +208,15 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
     members = materialize(open_members(met.drop("least"), groups))
     open_texts, open_folder = store_table(texts.join(members.select("id").distinct(), "id", "left_semi"))
     drop_table(spark, met_folder)
-    members = materialize(members.join(flat_map(open_texts, parity_bits(size), ", ".join(f"{c} long" for c in ["id", *BITS])), "id"))
-    more = linked(part_pairs(members, percent).join(tried, ["a", "b"], "left_anti"), open_texts)
+    bits = materialize(flat_map(open_texts, parity_bits(size), ", ".join(f"{c} long" for c in ["id", *BITS])))
+    more = linked(part_pairs(members, bits, percent).join(tried, ["a", "b"], "left_anti"), open_texts)
     if not more.isEmpty():
         groups = materialize(connected_components(groups.toDF("a", "b").unionByName(more), "a", "b"))
         members = materialize(open_members(members.drop("part"), groups))
 
-    rest = members.alias("x").join(members.alias("y"), may_link(percent) & F.expr("x.id < y.id")).select(
-        F.col("x.id").alias("a"), F.col("y.id").alias("b")
-    )
+    wide = members.join(bits, "id")
+    alike = sizes_allow(percent) & bits_allow(percent, "x", "y", "x.n + y.n") & F.expr("x.id < y.id")
+    rest = wide.alias("x").join(wide.alias("y"), alike).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     more = linked(rest.distinct().join(tried, ["a", "b"], "left_anti"), open_texts)
     drop_table(spark, open_folder)
     if not more.isEmpty():
