@@ -65,9 +65,20 @@ def test_passages_that_an_earlier_document_holds_go(make_docs, seed):
     assert got == sorted(want, key=repr)
 
 
-@pytest.mark.parametrize("seed", [3, 4, 5])
-def test_similar_documents_share_a_component(make_docs, seed):
-    rows = made_up_texts(seed, 140)
+def edited_copies(seed, count, most):
+    """Copies of one made-up text with up to `most` words changed, so that only some pairs are similar."""
+    draw = random.Random(seed)
+    rows, base = [], [f"w{k}" for k in range(200)]
+    for row_id in range(count):
+        words = base.copy()
+        for at in draw.sample(range(200), draw.randint(2, most)):
+            words[at] = f"x{draw.randrange(10**6)}"
+        rows.append((row_id, " ".join(words)))
+    return rows
+
+
+@pytest.mark.parametrize("rows", [made_up_texts(3, 140), made_up_texts(4, 140), made_up_texts(5, 140), edited_copies(6, 150, 9)])
+def test_similar_documents_share_a_component(make_docs, rows):
     got = sorted(map(tuple, similar_groups(make_docs(rows, extra=True)).select("doc_id", "n_shingles", "component_id").collect()), key=repr)
     sets = []
     for _, text in rows:
