@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refwatch.llm.texts import add_columns, documents, grams, result, with_ids, word_hashes
-from refwatch.session import materialize, store_table
+from refwatch.session import store_table
 
 #: Bytes that count as symbols.
 SYMBOLS = b"#*$%&|<>"
@@ -63,22 +64,29 @@ def statistics(text: bytes):
     return n, chars, symbols, repeated_lines, repeats, values
 
 
-def distance(values: list[float], center: list[float] | None, precision: list[float] | None) -> tuple[float | None]:
-    """Squared Mahalanobis distance."""
-    if center is None:
-        return (None,)
-    off = np.subtract(values, center)
-    return (float(off @ np.reshape(precision, (SIZE, SIZE)) @ off),)
+def distances(values: pa.Array, center: pa.Array, precision: pa.Array) -> pa.Array:
+    """Squared Mahalanobis distances; null for rows without a center."""
+    known = center.is_valid()
+
+    def numbers(lists: pa.Array, *shape: int) -> np.ndarray:
+        return lists.filter(known).flatten().to_numpy(zero_copy_only=False).reshape(-1, *shape)
+
+    off, found = numbers(values, SIZE) - numbers(center, SIZE), np.zeros(len(values))
+    has = known.to_numpy(zero_copy_only=False)
+    found[has] = np.einsum("ni,nij,nj->n", off, numbers(precision, SIZE, SIZE), off)
+    return pa.array(found, mask=~has)
 
 
 def with_distance(frame: DataFrame) -> DataFrame:
-    return add_columns(frame, distance, ["values", "center", "precision"], "distance double")
+    return frame.withColumn("distance", F.arrow_udf(distances, "double").asNondeterministic()("values", "center", "precision"))
 
 
 def estimate(means: list[float], products: list[float]) -> tuple[list[float], list[float]]:
-    """Center and inverse covariance from the means of values and of their products."""
+    """Center and inverse covariance from the means of values and of the products of any two, each pair once."""
     center = np.array(means)
-    covariance = (np.reshape(products, (SIZE, SIZE)) - np.outer(center, center)) * CONSISTENCY
+    square = np.zeros((SIZE, SIZE))
+    square[np.triu_indices(SIZE)] = products
+    covariance = (square + np.triu(square, 1).T - np.outer(center, center)) * CONSISTENCY
     return means, np.linalg.inv(covariance + np.diag(np.square(list(STATISTICS.values())))).ravel().tolist()
 
 
@@ -97,18 +105,18 @@ def central_estimates(vectors: DataFrame, steps: int) -> DataFrame:
     """
     schema = "center array<double>, precision array<double>"
     quartiles = F.array(*[F.percentile_approx(F.col("values")[i], [0.25, 0.5, 0.75], 1000) for i in range(SIZE)])
-    found = materialize(add_columns(vectors.groupBy("part").agg(quartiles.alias("q")), spread, ["q"], schema).drop("q"))
+    found, _ = store_table(add_columns(vectors.groupBy("part").agg(quartiles.alias("q")), spread, ["q"], schema).drop("q"))
+    means = F.array(*[F.avg(F.col("values")[i]) for i in range(SIZE)])
+    products = F.array(*[F.avg(F.col("values")[i] * F.col("values")[j]) for i in range(SIZE) for j in range(i, SIZE)])
     for _ in range(steps):
-        near = materialize(with_distance(vectors.join(found, "part")).select("part", "values", "distance"))
-        limits = near.groupBy("part").agg(F.percentile_approx("distance", CENTRAL, 1000).alias("limit"))
-        means = F.array(*[F.avg(F.col("values")[i]) for i in range(SIZE)])
-        products = F.array(*[F.avg(F.col("values")[i] * F.col("values")[j]) for i in range(SIZE) for j in range(SIZE)])
+        near = with_distance(vectors.join(found, "part")).select("part", "values", "distance")
+        limits, _ = store_table(near.groupBy("part").agg(F.percentile_approx("distance", CENTRAL, 1000).alias("limit")))
         moments = near.join(limits, "part").where("distance <= limit").groupBy("part").agg(means.alias("m"), products.alias("p"))
-        found = materialize(add_columns(moments, estimate, ["m", "p"], schema).drop("m", "p"))
+        found, _ = store_table(add_columns(moments, estimate, ["m", "p"], schema).drop("m", "p"))
     return found
 
 
-def judge_quality(docs: DataFrame, min_words: int = 20, max_repeats: int = 30, steps: int = 4) -> DataFrame:
+def judge_quality(docs: DataFrame, min_words: int = 20, max_repeats: int = 30, steps: int = 4, with_text: bool = True) -> DataFrame:
     """The documents with counts of their text, `base_failed`, the squared `distance` from similar texts and `kept`.
 
     `base_failed`: fewer than `min_words` words, or over `max_repeats` % of them in repeated 8-word windows.
@@ -121,29 +129,33 @@ def judge_quality(docs: DataFrame, min_words: int = 20, max_repeats: int = 30, s
 
     All documents enter the estimates. Groups meet only as sums and quantile sketches, combined before they
     are shuffled, and the small table of estimates is joined to the documents, so texts stay where they are.
+    Each text is read once: the documents are stored beside the checkpoints together with their statistics,
+    without the text where `with_text` is false.
     """
     counts = ", ".join(f"{c} long" for c in COUNTS)
     place = [F.coalesce(docs[c].cast("string"), F.lit("")).alias(f"in_{c}") for c in ("lang", "source")]
     own = with_ids(docs.select("*", *place), carry=True).withColumnsRenamed({"own in_lang": "in_lang", "own in_source": "in_source"})
     counted = add_columns(own, statistics, ["text"], counts + ", values array<double>")
+    counted, _ = store_table(counted if with_text else counted.drop("text"))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeats)
 
-    vectors = materialize(counted.where(~failed).select("in_lang", "in_source", "values"))
-    sizes = vectors.groupBy("in_lang", "in_source").count()
+    vectors = counted.where(~failed).select("in_lang", "in_source", "values")
     small = F.col("count") < GROUP_DOCS
-    parts = sizes.select("in_lang", "in_source", F.struct("in_lang", F.when(~small, F.col("in_source"))).alias("part"))
-    parts = materialize(parts.withColumn("part", F.to_json("part")))
-    found = central_estimates(materialize(vectors.join(parts, ["in_lang", "in_source"]).select("part", "values")), steps)
+    sizes = vectors.groupBy("in_lang", "in_source").count()
+    part = F.to_json(F.struct("in_lang", F.when(~small, F.col("in_source")).alias("in_source")))
+    parts, _ = store_table(sizes.select("in_lang", "in_source", part.alias("part")))
+    found = central_estimates(vectors.join(parts, ["in_lang", "in_source"]).select("part", "values"), steps)
     estimates, _ = store_table(parts.join(found, "part").drop("part"))
 
     judged = with_distance(counted.join(estimates, ["in_lang", "in_source"], "left")).withColumns({
         "base_failed": failed,
         "kept": ~failed & (F.col("distance") <= CUTOFF),
-        "text": F.col("text").cast("string"),
     })
-    return result(judged, *COUNTS, "base_failed", "distance", "kept", "text")
+    text = ["text"] if with_text else []
+    return result(judged.withColumns({c: F.col(c).cast("string") for c in text}), *COUNTS, "base_failed", "distance", "kept", *text)
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: counts of its text, whether the basic rules reject it, and whether it is kept."""
-    return judge_quality(documents(spark, folder)).select("doc_id", *COUNTS, "base_failed", "kept")
+    docs = documents(spark, folder).select("doc_id", "text", "lang", "source")
+    return judge_quality(docs, with_text=False).select("doc_id", *COUNTS, "base_failed", "kept")

@@ -50,7 +50,10 @@ def result(frame: DataFrame, *columns: str) -> DataFrame:
 
 
 def add_columns(frame: DataFrame, function: Callable[..., tuple], inputs: list[str], schema: str) -> DataFrame:
-    """The frame with the columns of `schema`, which `function` makes from each row's `inputs`."""
+    """The frame with the columns of `schema`, which `function` makes from each row's `inputs`.
+
+    It counts as nondeterministic, or Spark would call it once more for a filter on what it made.
+    """
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(*columns: pa.Array) -> pa.Array:
@@ -61,7 +64,7 @@ def add_columns(frame: DataFrame, function: Callable[..., tuple], inputs: list[s
         return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(list(arrow)))
 
     kept = [c for c in frame.columns if c not in arrow.names]
-    made = frame.withColumn("made", F.arrow_udf(run, StructType.fromDDL(schema))(*inputs))
+    made = frame.withColumn("made", F.arrow_udf(run, StructType.fromDDL(schema)).asNondeterministic()(*inputs))
     return made.select(*[f"`{c}`" for c in kept], "made.*")
 
 
