@@ -166,6 +166,15 @@ def test_incremental_refresh_equals_rebuild(spark, small_dir):
     folder = incremental.refresh_audit_table(spark, f"{root}/t", f"{root}/audit")
     refreshed = incremental.read_audit_report(spark, folder)
     assert canon(refreshed.collect()) == canon(report.referral_report(spark, small_dir).collect())
+    assert incremental.refresh_audit_table(spark, f"{root}/t", f"{root}/audit").endswith(folder)  # nothing new: same version
+
+    # A withdrawn and a rewritten file.
+    referrals, half = f"{root}/t/user_referrals.parquet", parts["user_referrals"][1].limit(50)
+    for change in (half.limit(0), half):
+        change.write.mode("overwrite").parquet(f"{referrals}/batch-1")
+        folder = incremental.refresh_audit_table(spark, f"{root}/t", f"{root}/audit")
+        again = report.report_of(read_tables(spark, f"{root}/t"))
+        assert canon(incremental.read_audit_report(spark, folder).collect()) == canon(again.collect())
 
 
 def test_quantiles_are_actual_lags_near_their_rank(spark, mid_dir):
