@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refwatch.llm import decontaminate, jaccard_join, line_dedup, outliers, packing
-from refwatch.session import checkpoint_dir
+from refwatch.session import checkpoint_dir, store_table
+
+#: Names the column that numbers the rows while near duplicates are looked for.
+ROW = "row number"
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -22,9 +25,16 @@ def deduplicated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    groups = jaccard_join.similar_groups(docs)
-    return groups.where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select(docs.columns)
+    """Keeps one row of each group of near duplicates, with the smallest doc_id in the group.
+
+    Rows are compared under numbers of their own, so those without a doc_id or with a repeated one are told apart.
+    The numbers are stored, since a repeated task could count differently.
+    """
+    rows, _ = store_table(docs.withColumn(ROW, F.monotonically_increasing_id()))
+    groups = jaccard_join.similar_groups(rows.select(F.col(ROW).alias("doc_id"), "text", F.col("doc_id").alias("given_id")))
+    first = F.min(F.struct(F.col("given_id").isNull().alias("unnamed"), "given_id", "doc_id"))
+    kept, _ = store_table(groups.groupBy("component_id").agg(first.alias("first")).select(F.col("first.doc_id").alias(ROW)))
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import without_near_duplicates
 from refwatch.llm.decontaminate import benchmark_overlap
 from refwatch.llm.jaccard_join import similar_groups
 from refwatch.llm.line_dedup import drop_shared_lines
@@ -99,6 +100,15 @@ def test_similar_documents_share_a_component(make_docs, rows):
     assert got == sorted([(row_id, len(s), root(row_id)) for (row_id, _), s in zip(rows, sets)], key=repr)
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark, make_docs):
+    a, b, c, d, e = (" ".join(f"{name}{k}" for k in range(40)) for name in "abcde")
+    rows = [(7, a), (3, a), (3, a), (3, b), (None, a), (None, c), (None, c), (None, d), (9, d), (None, e), (None, None), (None, "")]
+    got = without_near_duplicates(spark, make_docs(rows, extra=True), "")
+    assert got.columns == make_docs(rows, extra=True).columns
+    want = [(3, a), (3, b), (None, c), (9, d), (None, e), (None, None), (None, "")]
+    assert sorted(map(tuple, got.select("doc_id", "text").collect()), key=repr) == sorted(want, key=repr)
+
+
 def test_lines_stay_only_in_the_first_document(make_docs):
     lines = ["  The common line ", "the COMMON line\t", "short", "Été is not Cut", "a line of its own %d", ""]
     draw = random.Random(7)
