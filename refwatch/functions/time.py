@@ -57,15 +57,13 @@ def date_at_utc_midnight(date: Column | str) -> Column:
 
 
 def format_iso_instant(instant: Column | str) -> Column:
-    """ISO-8601 UTC text: ``yyyy-MM-ddTHH:mm:ss``, then ``.`` and two or three
+    """ISO-8601 UTC text: ``yyyy-MM-ddTHH:mm:ss``, then ``.`` and two to six
     fraction digits when the fraction is non-zero (trailing zeros dropped down
     to two digits), then ``Z``."""
     wall = utc_wall_clock(instant)
     base = F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss")
-    millis = F.date_format(wall, "SSS")
-    fraction = F.when(millis == "000", F.lit("")).otherwise(
-        F.concat(F.lit("."), F.when(F.substring(millis, 3, 1) == "0", F.substring(millis, 1, 2)).otherwise(millis))
-    )
+    micros = F.date_format(wall, "SSSSSS")
+    fraction = F.when(micros == "000000", F.lit("")).otherwise(F.concat(F.lit("."), F.regexp_replace(micros, "0{1,4}$", "")))
     return F.concat(base, fraction, F.lit("Z"))
 
 

@@ -76,6 +76,15 @@ def test_iso_round_trip_and_fractions(spark):
     assert all(r.p == r.t for r in back)
 
 
+def test_iso_text_keeps_microseconds(spark):
+    fractions = {123456: ".123456", 1: ".000001", 100: ".0001", 120340: ".12034", 100000: ".10", 999999: ".999999"}
+    instants = [(dt.datetime(2024, 5, 1, 6, 17, 3, micros, tzinfo=dt.timezone.utc),) for micros in fractions]
+    df = spark.createDataFrame(instants, "t timestamp").withColumn("text", format_iso_instant("t"))
+    back = df.withColumn("p", parse_iso_instant("text")).collect()
+    assert [r.text for r in back] == [f"2024-05-01T06:17:03{f}Z" for f in fractions.values()]
+    assert all(r.p == r.t for r in back)
+
+
 @pytest.mark.parametrize("text", ["2024-13-01T00:00:00Z", "2024-01-01 00:00:00", "yesterday"])
 def test_malformed_time_text_fails(spark, text):
     df = spark.createDataFrame([(text,)], "s string").select(parse_iso_instant("s").alias("p"))
