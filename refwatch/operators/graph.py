@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refwatch.session import materialize
+from refwatch.session import drop_table, materialize, store_table
 
 
 def clean_edges(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -28,36 +28,53 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     of the node's undirected connected component.
 
     Contraction: each round every node moves to the first node of its closed
-    neighbourhood, edges follow their ends, and edges inside one node vanish.
-    Even rounds take nodes by id, which folds a star around its smallest node at
-    once; odd rounds take them by a hash drawn for the round, which shortens any
-    path by a constant factor on average. So rounds grow with the logarithm of
-    the number of nodes, and edges never multiply.
+    neighbourhood and on to the first node of that one's, edges follow their ends, and edges inside one node vanish.
+    Nodes with most neighbours come first, so a hub takes in all its neighbours at once; equal ones come in the order
+    of a hash drawn for the round, which shortens any path by a constant factor on average. So rounds grow with the
+    logarithm of the number of nodes at most, and edges never multiply.
+
+    Only the nodes still left move, so the stored moves of all rounds together
+    are a small multiple of the nodes; they are followed to their ends once, after the last round.
+    Rounds are stored as tables, whose sizes Spark reads from the files: the estimates
+    that a checkpoint inherits from its plan would triple in length with each round.
     """
-    links = clean_edges(edges, src, dst)
-    links = materialize(links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
-    labels = links.select(F.col("src").alias("node"), F.col("src").alias("label")).distinct()
-    turn = 0
+    spark = edges.sparkSession
+    pairs = clean_edges(edges, src, dst)
+    links, folder = store_table(pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
+    rounds = []
     while not links.isEmpty():
-        rank = (lambda c: F.struct(F.lit(0).alias("h"), F.col(c).alias("v"))) if turn % 2 == 0 else (
-            lambda c, turn=turn: F.struct(F.xxhash64(F.lit(turn), F.col(c)).alias("h"), F.col(c).alias("v"))
-        )
-        moves = links.groupBy("src").agg(F.min(rank("dst")).alias("other")).select(
-            F.col("src").alias("old"), F.least(rank("src"), F.col("other"))["v"].alias("new")
+        turn = F.lit(len(rounds))
+        degrees = links.groupBy("src").count().toDF("node", "degree")
+        rank = lambda node: F.struct((-F.col("degree")).alias("d"), F.xxhash64(turn, node).alias("h"), F.col(node).alias("v"))
+        firsts = links.join(degrees, links["dst"] == degrees["node"]).groupBy("src").agg(
+            F.min(rank("dst")).alias("other"), F.count("*").alias("degree")
         )
-        moves = materialize(moves)
-        labels = materialize(
-            labels.join(moves, labels["label"] == moves["old"], "left").select("node", F.coalesce("new", "label").alias("label"))
-        )
-        ends = moves.select(F.col("old").alias("old_dst"), F.col("new").alias("new_dst"))
-        links = materialize(
+        step = firsts.select(F.col("src").alias("old"), F.least(rank("src"), F.col("other"))["v"].alias("to"))
+        second = step.toDF("via", "new")
+        moves, moves_folder = store_table(step.join(second, F.col("to") == F.col("via")).select("old", "new"))
+        rounds.append((moves, moves_folder))
+        ends = moves.toDF("old_dst", "new_dst")
+        left, left_folder = store_table(
             links.join(moves, links["src"] == moves["old"])
             .join(ends, F.col("dst") == F.col("old_dst"))
             .select(F.col("new").alias("src"), F.col("new_dst").alias("dst"))
             .where("src != dst")
             .distinct()
         )
-        turn += 1
+        drop_table(spark, folder)
+        links, folder = left, left_folder
+    if not rounds:
+        return links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    labels = rounds[-1][0].toDF("node", "label")
+    for moves, _ in reversed(rounds[:-1]):
+        later = labels.toDF("moved", "end")
+        labels = moves.join(later, moves["new"] == later["moved"], "left").select(
+            F.col("old").alias("node"), F.coalesce("end", "new").alias("label")
+        )
+    labels = materialize(labels)
+    for _, moves_folder in rounds:
+        drop_table(spark, moves_folder)
+    drop_table(spark, folder)
     smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
     return labels.join(smallest, "label").select("node", "component")
 

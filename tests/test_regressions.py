@@ -35,6 +35,14 @@ def test_a_long_chain_is_one_component(spark):
     assert {r["component"] for r in connected_components(chain, "a", "b").collect()} == {min(names)}
 
 
+def test_a_broom_of_chains_takes_few_rounds(spark):
+    # One hub with long chains hanging from it, and a ring apart from them.
+    links = [("hub", f"c{c}-000") for c in range(9)] + [(f"c{c}-{k:03d}", f"c{c}-{k + 1:03d}") for c in range(9) for k in range(150)]
+    links += [(f"r{k}", f"r{(k + 1) % 7}") for k in range(7)]
+    found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a string, b string"), "a", "b").collect()}
+    assert found == {node: "r0" if node[0] == "r" else "c0-000" for link in links for node in link}
+
+
 def test_missing_keys_match_nothing_when_spread(spark):
     left = spark.createDataFrame([(1, "a"), (2, None), (3, "b"), (4, None)], "n int, k string")
     right = spark.createDataFrame([("a", 10), (None, 20)], "k string, v int")
