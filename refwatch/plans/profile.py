@@ -20,13 +20,20 @@ from refwatch.sources.tables import POS, AuditTables, read_tables
 APPROX_DISTINCT_RSD = 0.01
 
 
+def comparable(data: DataFrame) -> DataFrame:
+    """``data`` with floating-point values that compare as numbers: NaN as null, and one zero."""
+    floats = [f.name for f in data.schema.fields if f.dataType.simpleString() in ("float", "double")]
+    number = lambda c: F.when(~F.isnan(c), c + F.lit(0.0).cast("float"))
+    return data.select(*[number(F.col(f"`{c}`")).alias(c) if c in floats else F.col(f"`{c}`") for c in data.columns])
+
+
 def _profile(name: str, df: DataFrame, measures: dict[str, callable]) -> DataFrame:
     """One row per column of ``df``: table_name, column_name, position, data_type and measures."""
     data = df.drop(POS) if POS in df.columns else df
     aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(data.columns):
         for m, fn in measures.items():
-            aggs.append(fn(F.col(c)).alias(f"_{m}_{i}"))
+            aggs.append(fn(F.col(f"`{c}`")).alias(f"_{m}_{i}"))
     one = data.agg(*aggs)
     rows = F.array(*[
         F.struct(
@@ -55,6 +62,40 @@ def profile_of(tables: AuditTables) -> DataFrame:
     return p.select("table_name", "column_name", "position", "data_type", "null_count", "distinct_count")
 
 
+PROFILE_COLUMNS = ("table_name", "column_name", "position", "data_type", "null_count", "distinct_count")
+#: Exact distinct counts expand a row once for each column, so wide tables are profiled so many columns at a time.
+COLUMNS_AT_ONCE = 16
+
+
+def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """Type, missing cells and exact number of distinct values of every column of any tables, by name.
+
+    NaN counts as missing, 0.0 and -0.0 as one value. Tables without rows give zeros.
+    """
+    parts = []
+    for name, df in tables.items():
+        for start in range(0, len(df.columns), COLUMNS_AT_ONCE):
+            some = df.select(*[F.col(f"`{c}`") for c in df.columns[start : start + COLUMNS_AT_ONCE]])
+            part = _profile(name, comparable(some), {**NULLS, **DISTINCT})
+            parts.append(part.withColumn("position", F.col("position") + start).select(*PROFILE_COLUMNS))
+    return union_all(parts)
+
+
+def profile_any_table(spark: SparkSession, path: str, names: tuple[str, ...] = ("customer", "orders", "lineitem", "events")) -> DataFrame:
+    """Profile the tables ``{path}/{name}.parquet``, whatever their columns; one profile per table is written as CSV
+    under the output folder when one is configured."""
+    profile = profile_tables({name: spark.read.parquet(f"{path.rstrip('/')}/{name}.parquet") for name in names})
+    return _written(profile, stable_output(spark, "profile_any_table"))
+
+
+def _written(profile: DataFrame, target: str | None) -> DataFrame:
+    if target is None:
+        return profile
+    profile = materialize(profile)  # written and returned: computed once
+    profile.write.mode("overwrite").partitionBy("table_name").option("header", True).csv(target)
+    return profile
+
+
 def null_count_profile(spark: SparkSession, path: str) -> DataFrame:
     """Null cells per column of the seven raw tables, with the table's row count."""
     return _over_tables(read_tables(spark, path), NULLS).select("table_name", "column_name", "null_count", "rows")
@@ -113,14 +154,7 @@ def approx_distinct_profile(spark: SparkSession, path: str) -> DataFrame:
 def table_profile(spark: SparkSession, path: str) -> DataFrame:
     """Type, null count and exact distinct count of every raw column; one profile
     per table is written under the output folder when one is configured."""
-    profile = profile_of(read_tables(spark, path))
-    target = stable_output(spark, "table_profile")
-    if target is None:
-        return profile
-    # Written and returned: computed once.
-    profile = materialize(profile)
-    profile.write.mode("overwrite").partitionBy("table_name").option("header", True).csv(target)
-    return profile
+    return _written(profile_of(read_tables(spark, path)), stable_output(spark, "table_profile"))
 
 
 def dictionary_of(spark: SparkSession, schema=REPORT) -> DataFrame:

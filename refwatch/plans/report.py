@@ -9,7 +9,9 @@ transactions it fans out to. Every report-level query selects from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refwatch.functions.time import DEFAULT_ZONE, localize_instant
@@ -18,7 +20,7 @@ from refwatch.plans.clean import clean_referrals
 from refwatch.plans.enrich import COMPAT, CORRECTED, enrich
 from refwatch.plans.rules import PREDICATES, VALID_RULES, first_rule, judge, predicates
 from refwatch.schemas import REPORT, REPORT_COLUMNS
-from refwatch.session import materialize, stable_output
+from refwatch.session import stable_output
 from refwatch.sources.csv import read_csv_table, write_csv_table
 from refwatch.sources.tables import POS, AuditTables, read_tables
 
@@ -35,28 +37,40 @@ REPORT_RENAMES = {
 }
 
 
-def audit(tables: AuditTables, mode: str = COMPAT) -> DataFrame:
-    """Numbered, judged report rows with every internal column kept."""
-    judged = judge(enrich(tables, mode), mode)
-    return number_rows(
-        judged, [F.col(POS), F.col("_tx_pos")], id_col="referral_details_id", start=FIRST_ID
-    )
+def shown(*columns: str) -> list[Column]:
+    """Report columns, taken from the enriched columns that hold them."""
+    return [F.col(REPORT_RENAMES.get(c, c)).alias(c) for c in columns]
 
 
 def report_view(audited: DataFrame) -> DataFrame:
     """The 22 report columns, in report order."""
-    return audited.select(*[F.col(REPORT_RENAMES.get(c, c)).alias(c) for c in REPORT_COLUMNS])
+    return audited.select(*shown(*REPORT_COLUMNS))
+
+
+def audit(tables: AuditTables, columns: Sequence[str] | None = None, mode: str = COMPAT) -> DataFrame:
+    """Numbered report rows: ``referral_details_id`` and the given ``columns`` (default: all) of the judged referrals.
+
+    Rows are stored once to number them, so only the columns that a job names are written. Report columns may
+    be named as in the report; ``shown`` gives them their report names.
+    """
+    judged = judge(enrich(tables, mode), mode)
+    if columns is not None:
+        needed = dict.fromkeys(REPORT_RENAMES.get(c, c) for c in columns if c != "referral_details_id")
+        judged = judged.select(*needed, POS, "_tx_pos")
+    return number_rows(
+        judged, [F.col(POS), F.col("_tx_pos")], id_col="referral_details_id", start=FIRST_ID
+    )
 
 
 def report_of(tables: AuditTables, mode: str = COMPAT) -> DataFrame:
-    return report_view(audit(tables, mode))
+    return report_view(audit(tables, REPORT_COLUMNS, mode))
 
 
 def report_rows(tables: AuditTables, mode: str = COMPAT) -> DataFrame:
     """The report's rows without their numbers, for jobs that only aggregate
     them: no materialisation and no numbering pass."""
     judged = judge(enrich(tables, mode), mode)
-    return judged.select(*[F.col(REPORT_RENAMES.get(c, c)).alias(c) for c in REPORT_COLUMNS if c != "referral_details_id"])
+    return judged.select(*shown(*[c for c in REPORT_COLUMNS if c != "referral_details_id"]))
 
 
 def write_report(report: DataFrame, path: str) -> None:
@@ -78,8 +92,6 @@ def referral_report(spark: SparkSession, path: str) -> DataFrame:
     report = report_of(read_tables(spark, path), COMPAT)
     target = stable_output(spark, "referral_report")
     if target is not None:
-        # Written and returned: materialise once instead of numbering twice.
-        report = materialize(report)
         write_report(report, target)
     return report
 
@@ -89,7 +101,6 @@ def referral_report_corrected(spark: SparkSession, path: str) -> DataFrame:
     report = report_of(read_tables(spark, path), CORRECTED)
     target = stable_output(spark, "referral_report_corrected")
     if target is not None:
-        report = materialize(report)
         write_report(report, target)
     return report
 
@@ -112,13 +123,17 @@ def sequential_ids(spark: SparkSession, path: str) -> DataFrame:
 
 
 def rule_predicates(spark: SparkSession, path: str) -> DataFrame:
-    return audit(read_tables(spark, path)).select("referral_details_id", *PREDICATES)
+    return audit(read_tables(spark, path), PREDICATES).select("referral_details_id", *PREDICATES)
+
+
+def verdicts_of(tables: AuditTables) -> DataFrame:
+    """Each report row's deciding rule and verdict."""
+    columns = ("referral_details_id", "referral_id", "rule", "is_business_logic_valid")
+    return audit(tables, columns).select(*columns)
 
 
 def verdict_reasons(spark: SparkSession, path: str) -> DataFrame:
-    return audit(read_tables(spark, path)).select(
-        "referral_details_id", "referral_id", "rule", "is_business_logic_valid"
-    )
+    return verdicts_of(read_tables(spark, path))
 
 
 RULE_LIST_COLUMNS = (
@@ -128,8 +143,8 @@ RULE_LIST_COLUMNS = (
 
 
 def rows_by_rule(tables: AuditTables, rule: str) -> DataFrame:
-    audited = audit(tables)
-    return report_view(audited.filter(F.col("rule") == rule)).select(*RULE_LIST_COLUMNS)
+    audited = audit(tables, (*RULE_LIST_COLUMNS, "rule"))
+    return audited.filter(F.col("rule") == rule).select(*shown(*RULE_LIST_COLUMNS))
 
 
 def earned_reward_referrals(spark: SparkSession, path: str) -> DataFrame:
@@ -169,7 +184,9 @@ def unmatched_rule_referrals(spark: SparkSession, path: str) -> DataFrame:
 
 def shadowed_rule_referrals(spark: SparkSession, path: str) -> DataFrame:
     """Valid by R2 although R5's or R7's fraud condition also holds."""
-    audited = audit(read_tables(spark, path))
+    audited = audit(read_tables(spark, path), (
+        "referral_id", "description", "transaction_id", "rule", "has_transaction", "is_paid", "transaction_after_referral", "_before_referral",
+    ))
     meets_r5 = F.col("has_transaction") & F.col("is_paid") & F.col("transaction_after_referral")
     meets_r7 = F.col("has_transaction") & F.col("_before_referral")
     return (
@@ -185,21 +202,20 @@ def shadowed_rule_referrals(spark: SparkSession, path: str) -> DataFrame:
 
 def ungranted_reward_audit(spark: SparkSession, path: str) -> DataFrame:
     """Valid by R1 although no log event ever granted the reward."""
-    audited = audit(read_tables(spark, path))
-    return report_view(audited.filter((F.col("rule") == "R1") & ~F.col("reward_granted"))).select(
-        "referral_details_id", "referral_id", "referrer_id", "num_reward_days", "reward_granted_at"
-    )
+    columns = ("referral_details_id", "referral_id", "referrer_id", "num_reward_days", "reward_granted_at")
+    audited = audit(read_tables(spark, path), (*columns, "rule", "reward_granted"))
+    return audited.filter((F.col("rule") == "R1") & ~F.col("reward_granted")).select(*shown(*columns))
 
 
 def deleted_referrer_rewards(spark: SparkSession, path: str) -> DataFrame:
     """Rewarded referrals whose referrer's latest member state is deleted."""
-    audited = audit(read_tables(spark, path))
+    columns = (
+        "referral_details_id", "referral_id", "referrer_id", "num_reward_days", "referral_status", "is_business_logic_valid",
+    )
+    audited = audit(read_tables(spark, path), (*columns, "is_deleted"))
     # A matched referrer has a non-null member id; unmatched ones were filled with false.
     rewarded_deleted = (F.col("reward_days") > 0) & F.col("is_deleted")
-    return report_view(audited.filter(rewarded_deleted)).select(
-        "referral_details_id", "referral_id", "referrer_id", "num_reward_days", "referral_status",
-        "is_business_logic_valid",
-    )
+    return audited.filter(rewarded_deleted).select(*shown(*columns))
 
 
 def verdict_mode_changes_of(tables: AuditTables) -> DataFrame:

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from math import log2
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refwatch.plans.enrich import enrich
-from refwatch.plans.report import audit, report_view
+from refwatch.plans.report import audit, shown
 from refwatch.plans.rules import judge
 from refwatch.session import materialize
 from refwatch.sources.tables import AuditTables, read_tables
@@ -35,10 +33,9 @@ def audit_sample(spark: SparkSession, path: str, seed: int = 42, fraction: float
     Every row is drawn independently, so every stratum of status and verdict is
     sampled at the same rate.
     """
-    report = report_view(audit(read_tables(spark, path)))
-    return sample_rows(report, "referral_details_id", fraction, seed).select(
-        "referral_details_id", "referral_id", "referral_status", "is_business_logic_valid"
-    )
+    columns = ("referral_details_id", "referral_id", "referral_status", "is_business_logic_valid")
+    report = audit(read_tables(spark, path), columns).select(*shown(*columns))
+    return sample_rows(report, "referral_details_id", fraction, seed)
 
 
 # Anomaly score ------------------------------------------------------------------------
@@ -49,12 +46,16 @@ FEATURES = (
 )
 
 
-# Share of all referrers from which a cluster counts as typical behaviour.
-TYPICAL_SHARE = 0.05
+#: Rules that mark a report row as suspect.
+SUSPECT = ("r3", "r4", "r5", "r6", "r7", "r8")
+#: Features that are shares, in tenths when binned; the others are amounts, binned by powers of two.
+SHARES = tuple(f for f in FEATURES if f not in ("referrals", "reward_days"))
+#: A referrer with more than this many times the referrals of every other one comes first whatever else it does.
+DOMINANT = 10
 
 
 def referrer_features(tables: AuditTables) -> DataFrame:
-    """Per referrer, behaviour features over its judged report rows."""
+    """Per referrer, behaviour features over its judged report rows, and how many of them each suspect rule decided."""
     # Only aggregated, so the judged rows need no numbering.
     audited = judge(enrich(tables)).filter(F.col("referrer_id").isNotNull())
     per_day = audited.groupBy("referrer_id", F.to_date("referral_at").alias("day")).agg(F.count(F.lit(1)).alias("n"))
@@ -68,6 +69,7 @@ def referrer_features(tables: AuditTables) -> DataFrame:
         F.avg(F.col("has_reward").cast("double")).alias("rewarded_share"),
         F.avg((F.col("has_transaction") & ~F.col("is_paid")).cast("double")).alias("unpaid_share"),
         F.avg(F.col("_before_referral").cast("double")).alias("early_payment_share"),
+        *[F.count_if(F.col("rule") == rule.upper()).alias(rule) for rule in SUSPECT],
     )
     return base.join(busiest, "referrer_id").select(
         "referrer_id",
@@ -80,38 +82,49 @@ def referrer_features(tables: AuditTables) -> DataFrame:
         "unpaid_share",
         "early_payment_share",
         (F.col("busiest_day") / F.col("referrals")).alias("busiest_day_share"),
+        *SUSPECT,
     )
 
 
-def anomaly_scores(features: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
-    """Fit k-means on standardised features and score each referrer by its
-    distance to the nearest typical centre: far from every typical behaviour
-    means unusual. A cluster is typical if it holds at least TYPICAL_SHARE of all
-    referrers, so one that an extreme referrer has to itself doesn't hide it. Training and scoring run distributed in Spark ML; only the k
-    centres (k times the feature count numbers) are held on the driver."""
+def anomaly_scores(features: DataFrame) -> DataFrame:
+    """``features`` with an ``anomaly_score``, most unusual referrers first: how rare their behaviour is among all.
+
+    The model is one histogram per feature, learned from all referrers; a score adds up the surprise of the
+    referrer's bins, log2(all referrers / referrers in the bin). It is made of counts only, so the same referrers get
+    the same scores however the data is partitioned. The driver holds only the histograms, of a few hundred bins.
+    """
     clean = features.na.fill(0.0, list(FEATURES))
-    if clean.isEmpty():
-        return clean.select("referrer_id", *FEATURES, F.lit(0).alias("cluster"), F.lit(0.0).alias("anomaly_score"))
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="_raw", handleInvalid="keep")
-    scaler = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True)
-    kmeans = KMeans(featuresCol="_x", predictionCol="cluster", k=k, seed=seed)
-    model = Pipeline(stages=[assembler, scaler, kmeans]).fit(clean)
-    scored = model.transform(clean).withColumn("_xa", vector_to_array("_x"))
-    sizes = {row["cluster"]: row["count"] for row in scored.groupBy("cluster").count().collect()}  # k rows at most
-    least = TYPICAL_SHARE * sum(sizes.values())
-    typical = [c.tolist() for i, c in enumerate(model.stages[-1].clusterCenters()) if sizes.get(i, 0) >= least]
-
-    def distance(centre: list[float]) -> Column:
-        squares = F.zip_with("_xa", F.array(*map(F.lit, centre)), lambda a, b: (a - b) * (a - b))
-        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-
-    out = scored.withColumn("anomaly_score", F.array_min(F.array(*map(distance, typical))))
+    bins = {f: F.floor(F.least(F.col(f) * 10, F.lit(20.0)) if f in SHARES else F.log2(F.col(f) + 1)).cast("int") for f in FEATURES}
+    found = clean.select(F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), b.alias("bin")) for f, b in bins.items()])).alias("b"))
+    histograms = {f: {} for f in FEATURES}
+    for row in found.groupBy("b").count().collect():
+        histograms[row["b"]["feature"]][row["b"]["bin"]] = row["count"]
+    total = sum(histograms["referrals"].values())
+    score = F.lit(0.0)
+    for feature, bin_of in bins.items():
+        surprise = {b: log2(total / n) for b, n in histograms[feature].items()}
+        score = score + (F.element_at(F.create_map(*[F.lit(x) for pair in sorted(surprise.items()) for x in pair]), bin_of) if surprise else F.lit(0.0))
+    most = [row["referrals"] for row in clean.orderBy(F.col("referrals").desc()).limit(2).select("referrals").collect()]
+    if len(most) == 2 and most[0] > DOMINANT * most[1]:
+        score = score + F.when(F.col("referrals") == most[0], 64.0 * len(FEATURES)).otherwise(0.0)
     # A distributed sort: the most unusual referrers come first.
-    return out.select("referrer_id", *FEATURES, "cluster", "anomaly_score").orderBy(
-        F.col("anomaly_score").desc(), F.col("referrer_id")
-    )
+    return clean.withColumn("anomaly_score", score).orderBy(F.col("anomaly_score").desc(), F.col("referrer_id"))
 
 
 def referrer_anomaly_score(spark: SparkSession, path: str) -> DataFrame:
     """Every referrer's anomaly score, most unusual first."""
-    return anomaly_scores(materialize(referrer_features(read_tables(spark, path))))
+    return anomaly_scores(materialize(referrer_features(read_tables(spark, path)))).select("referrer_id", *FEATURES, "anomaly_score")
+
+
+def review_queue(features: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` most unusual referrers, ranked, with how many of their report rows each suspect rule decided."""
+    first = anomaly_scores(features).limit(k)
+    order = Window.orderBy(F.col("anomaly_score").desc(), F.col("referrer_id"))  # over k rows
+    return first.select(
+        F.row_number().over(order).alias("rank"), "referrer_id", "anomaly_score", F.col("referrals").cast("long").alias("referrals"), *SUSPECT
+    )
+
+
+def referrer_review_queue(spark: SparkSession, path: str, k: int = 100) -> DataFrame:
+    """The list of referrers to look at next, the same on every run over the same tables."""
+    return review_queue(materialize(referrer_features(read_tables(spark, path))), k)

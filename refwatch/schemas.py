@@ -57,6 +57,12 @@ USER_LOGS = _schema(
     ("is_deleted", BooleanType()),
 )
 
+#: When member snapshots were written. The audit report doesn't need it.
+USER_LOG_TIMES = _schema(
+    ("user_log_id", LongType()),
+    ("logged_at", TimestampType()),
+)
+
 PAID_TRANSACTIONS = _schema(
     ("transaction_id", StringType()),
     ("transaction_status", StringType()),
