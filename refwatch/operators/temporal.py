@@ -11,6 +11,29 @@ from pyspark.sql import functions as F
 from refwatch.session import materialize
 
 
+def in_key_order(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """``df``, stored once, with ``_part``: the rows of a key with equal parts are in one task, and parts follow ``order``."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return materialize(df.repartitionByRange(parts, key, *order).withColumn("_part", F.spark_partition_id()))
+
+
+def with_running(df: DataFrame, key: str, order: list[str], sums: dict[str, Column]) -> DataFrame:
+    """Add running totals: each of ``sums``, added up over the rows of the same ``key`` up to and including this one.
+
+    ``order`` must tell the rows of a key apart. Each task adds up its own rows of a key, and the totals of the tasks
+    before it come from a table with one row per key and task.
+    """
+    rows = in_key_order(df.withColumns({f"_{name}": value for name, value in sums.items()}), key, order)
+    totals = rows.groupBy(key, "_part").agg(*[F.sum(f"_{name}").alias(f"_{name}") for name in sums])
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = totals.select(F.col(key).alias("_key"), F.col("_part").alias("_of"), *[F.sum(f"_{name}").over(before).alias(f"_earlier_{name}") for name in sums])
+    here = Window.partitionBy(key, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    found = rows.withColumns({name: F.sum(f"_{name}").over(here) for name in sums}).join(
+        earlier, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_part") == F.col("_of")), "left"
+    )
+    return found.select(*df.columns, *[(F.col(name) + F.coalesce(F.col(f"_earlier_{name}"), F.lit(0))).alias(name) for name in sums])
+
+
 def with_previous(df: DataFrame, key: str, order: list[str], value: str, name: str) -> DataFrame:
     """Add ``name``: the last non-null ``value`` among the rows of the same ``key`` that come before in ``order``.
 
@@ -18,8 +41,7 @@ def with_previous(df: DataFrame, key: str, order: list[str], value: str, name: s
     long key spans several tasks. Each looks back within its own rows, and where it finds nothing takes what the
     tasks before it held last, from a table with one row per key and task.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    rows = materialize(df.repartitionByRange(parts, key, *order).withColumn("_part", F.spark_partition_id()))
+    rows = in_key_order(df, key, order)
     before = lambda keys, order: Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     last = rows.groupBy(key, "_part").agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_last"))
     earlier = last.select(F.col(key).alias("_key"), F.col("_part").alias("_of"), F.last("_last", True).over(before([key], ["_part"])).alias("_earlier"))

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from pathlib import Path
 
 import duckdb
 
-from refwatch.schemas import TABLE_NAMES
-
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
-    for t in TABLE_NAMES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    for table in Path(folder).glob("*.parquet"):
+        con.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{table}')")
     return con
 
 
