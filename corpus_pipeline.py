@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refwatch.llm import decontaminate, jaccard_join, line_dedup, outliers, packing
-from refwatch.session import checkpoint_dir, store_table
+from refwatch.session import checkpoint_dir, drop_table, store_table
 
 #: Names the column that numbers the rows while near duplicates are looked for.
 ROW = "row number"
@@ -65,10 +65,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Applies the stages to the documents in `folder`, each to the stored result of the one before."""
+    """Applies the stages to the documents in `folder`, each to the stored result of the one before.
+
+    A stage's result is deleted once the next one is stored, so only the last one stays.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     target = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
     for at, (_, stage) in enumerate(STAGES):
         stage(spark, docs, folder).write.parquet(f"{target}/{at}")
         docs = spark.read.parquet(f"{target}/{at}")
+        if at:
+            drop_table(spark, f"{target}/{at - 1}")
     return docs
