@@ -17,6 +17,8 @@ from refwatch.session import drop_table, materialize, store_table
 
 #: A language is mined in at least so many shards, and a shard holds about so many bytes of text at most.
 SHARDS, SHARD_BYTES = 32, 24_000_000
+#: Tasks know the sizes of so many languages, the largest ones; phrases of others are counted without a local support.
+KNOWN_SIZES = 1000
 #: Size of the filter that tells a task which phrases to count: 8 MB, whatever the number of phrases.
 FILTER_BITS = 1 << 26
 #: Rows of a language are ranked in so many parts first.
@@ -74,35 +76,34 @@ class Shard:
                 return
 
 
-def shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[Shard, int]]:
-    """The shards of one task, each with the size of its whole language."""
-    open_shards, total = {}, {}
+def shards(batches: Iterator[pa.RecordBatch], sizes: dict[str, int], shard_bytes: int) -> Iterator[Shard]:
+    """The texts of one task as shards."""
+    opened = {}
     for batch in batches:
-        for lang, text, lang_bytes in zip(batch.column("lang").to_pylist(), batch.column("text"), batch.column("lang_bytes").to_pylist()):
-            total[lang] = lang_bytes
-            if lang not in open_shards:
-                open_shards[lang] = Shard(lang)
-            shard = open_shards[lang]
-            shard.add(text.as_py())
-            if shard.size * SHARDS >= total[lang]:
-                yield open_shards.pop(lang), total[lang]
-            elif sum(s.size for s in open_shards.values()) >= shard_bytes:
-                yield from ((s, total[s.lang]) for s in open_shards.values())
-                open_shards = {}
-    yield from ((s, total[s.lang]) for s in open_shards.values())
-
-
-def locally_frequent(min_count: int, longest: int, shard_bytes: int):
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
+            if lang not in opened:
+                opened[lang] = Shard(lang)
+            opened[lang].add(text.as_py())
+            if lang in sizes and opened[lang].size * SHARDS >= sizes[lang]:
+                yield opened.pop(lang)
+            elif sum(shard.size for shard in opened.values()) >= shard_bytes:
+                yield from opened.values()
+                opened = {}
+    yield from opened.values()
+
+
+def locally_frequent(sizes: dict[str, int], min_count: int, longest: int, shard_bytes: int):
     """Hashes of the phrases that reach their share of `min_count` in some shard.
 
-    `seen` is `min_count` then. In a language so large that every phrase would reach it, `seen` is how often the
-    shard holds the phrase, so that adding it up still leaves out those under `min_count`.
+    `seen` is `min_count` then. In a language so large that every phrase would reach its share, or whose size isn't
+    in `sizes`, `seen` is how often the shard holds the phrase: added up, it still leaves out those under `min_count`.
     """
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, lang_bytes in shards(batches, shard_bytes):
-            add_up = lang_bytes > min_count * shard_bytes
-            least = 1 if add_up else max(1, -(-min_count * shard.size // max(1, lang_bytes)))
+        for shard in shards(batches, sizes, shard_bytes):
+            size = sizes.get(shard.lang)
+            add_up = size is None or size > min_count * shard_bytes
+            least = 1 if add_up else max(1, -(-min_count * shard.size // max(1, size)))
             for found, counts, _ in shard.phrases(longest, lambda _, counts: counts >= least):
                 seen = counts if add_up else np.full(len(found), min_count)
                 yield pa.RecordBatch.from_pydict({"phrase": found.view(np.int64), "seen": seen.astype(np.int64)})
@@ -122,7 +123,7 @@ def phrase_filter(phrases: DataFrame) -> np.ndarray:
     return bits
 
 
-def exact_counts(bits: np.ndarray, longest: int, shard_bytes: int):
+def exact_counts(bits: np.ndarray, sizes: dict[str, int], longest: int, shard_bytes: int):
     """How often each shard holds each phrase of the filter, and its number of words under an empty phrase."""
 
     def in_filter(found: np.ndarray, _) -> np.ndarray:
@@ -130,7 +131,7 @@ def exact_counts(bits: np.ndarray, longest: int, shard_bytes: int):
         return (bits[cell >> 3] >> (cell & 7).astype(np.uint8) & 1).astype(bool)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, _ in shards(batches, shard_bytes):
+        for shard in shards(batches, sizes, shard_bytes):
             row = lambda phrases, counts: pa.RecordBatch.from_arrays(
                 [pa.array([shard.lang] * len(counts), pa.string()), phrases, pa.array(counts, pa.int64())], ["lang", "phrase", "a"]
             )
@@ -146,11 +147,11 @@ def phrase_counts(docs: DataFrame, min_count: int = 100, longest: int = 5, shard
     """`lang`, `phrase` and its number of occurrences `a`, for phrases of up to `longest` words that occur at least
     `min_count` times in a language; under an empty phrase, the number of words of the language."""
     texts = docs.select(F.coalesce(docs["lang"].cast("string"), F.lit("und")).alias("lang"), F.coalesce(docs["text"].cast("binary"), F.lit(b"")).alias("text"))
-    sizes = texts.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("lang_bytes"))
-    texts = texts.join(sizes, "lang").select("lang", "text", "lang_bytes")
-    local = texts.mapInArrow(locally_frequent(min_count, longest, shard_bytes), "phrase long, seen long")
+    largest = texts.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")).orderBy(F.col("size").desc(), "lang").limit(KNOWN_SIZES)
+    sizes = {row["lang"]: row["size"] for row in largest.collect()}
+    local = texts.mapInArrow(locally_frequent(sizes, min_count, longest, shard_bytes), "phrase long, seen long")
     candidates = local.groupBy("phrase").agg(F.sum("seen").alias("seen")).where(F.col("seen") >= min_count)
-    counted = texts.mapInArrow(exact_counts(phrase_filter(candidates), longest, shard_bytes), "lang string, phrase string, a long")
+    counted = texts.mapInArrow(exact_counts(phrase_filter(candidates), sizes, longest, shard_bytes), "lang string, phrase string, a long")
     return counted.groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where((F.col("a") >= min_count) | (F.col("phrase") == ""))
 
 

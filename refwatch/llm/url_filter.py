@@ -117,7 +117,11 @@ def path_templates(urls: DataFrame) -> DataFrame:
     all_bad, all_good = counted.agg(F.sum("bad"), F.sum("good")).first()
     above = (all_bad or 0) / ((all_bad or 0) + (all_good or 0) or 1)
     hosts = counted.groupBy("host").agg(((F.sum("bad") + PRIOR_URLS * above) / (F.sum("bad") + F.sum("good") + PRIOR_URLS)).alias("purity"))
-    judged = counted.join(hosts, "host").withColumns({"segments": F.filter(F.split("path", "/"), lambda s: s != ""), "template": F.lit("")})
+    begun = counted.join(hosts, "host").withColumns({"segments": F.filter(F.split("path", "/"), lambda s: s != ""), "template": F.lit("")})
+    # Stored, or the counts below would be taken where the join has put each host: all of its rows in one task.
+    judged, begun_folder = store_table(begun)
+    drop_table(spark, folder)
+    folder = begun_folder
     for level in range(DEPTH):
         if judged.where(F.size("segments") > level).isEmpty():
             break

@@ -52,5 +52,12 @@ def test_collocations_equal_a_count_of_all_phrases(spark, seed, shard_bytes, cov
     assert got == expected(rows, 12, covered, 40)
 
 
+def test_languages_of_unknown_size_are_counted_too(spark, monkeypatch):
+    monkeypatch.setattr("refwatch.llm.collocations.KNOWN_SIZES", 1)
+    rows = [(lang, f"hot dog {k}, big red bus") for k in range(30) for lang in ("en", "fr", None) for _ in range(1 + (lang == "en"))]
+    got = set(map(tuple, collocations(spark.createDataFrame(rows, "lang string, text string").repartition(4), min_count=30).collect()))
+    assert got == expected(rows, 30, 100, 2000) and len({row[0] for row in got}) == 3
+
+
 def test_no_documents_give_no_collocations(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
