@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refwatch.llm.texts import NO_ID, documents, flat_map, real_id, with_ids
@@ -17,56 +17,69 @@ from refwatch.session import checkpoint_dir
 
 #: A shard is closed when it holds so many ids.
 SHARD_IDS = 2_000_000
-#: Keys that share one displacement, on average.
-BUCKET_KEYS = 4
+#: Places that a level of the hash has for each key that is still without one.
+PLACES = 2
 
-STORE = "shard long, first_id long, last_id long, n_ids long, width int, ids binary, ends binary, keys binary, seeds binary, slots binary"
+STORE = (
+    "shard long, first_id long, last_id long, n_ids long, width int, ids binary, ends binary, keys binary, "
+    "levels binary, bits binary, ranks binary, slots binary"
+)
 
 
 def key_hash(keys: np.ndarray, seed: int) -> np.ndarray:
-    mixed = (np.asarray(keys, np.int64).view(np.uint64) + np.uint64(seed + 1) * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xBF58476D1CE4E5B9)
+    step = np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    mixed = (np.asarray(keys, np.int64).view(np.uint64) + step) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
     return mixed ^ (mixed >> np.uint64(29))
 
 
-def perfect_hash(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A minimal perfect hash of distinct keys: one seed for each bucket of keys, and the slot of each key.
+def perfect_hash(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A minimal perfect hash of distinct keys: sizes of its levels, their places as bits, and bits before each word.
 
-    The largest buckets choose first; each takes the first seed that sends its keys to free slots. Buckets of
-    one key name a free slot directly, as a negative number.
+    All keys are thrown into the places of the first level; those alone in theirs keep it, the others go on to the
+    next level. A key's slot is the number of places taken before its own, over all levels.
     """
-    count = len(keys)
-    seeds, slots, free = np.zeros(count // BUCKET_KEYS + 1, np.int32), np.zeros(count, np.int64), np.ones(count, bool)
-    bucket = (key_hash(keys, 0) % np.uint64(len(seeds))).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    groups = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if count else []
-    for members in sorted((g for g in groups if len(g) > 1), key=len, reverse=True):
-        seed, found = 0, ()
-        while len(found) < len(members) or not free[found].all():
-            seed += 1
-            found = np.unique(key_hash(keys[members], seed) % np.uint64(count)).astype(np.int64)
-        slots[members] = (key_hash(keys[members], seed) % np.uint64(count)).astype(np.int64)
-        free[found], seeds[bucket[members[0]]] = False, seed
-    left = np.flatnonzero(free)
-    for members, slot in zip((g for g in groups if len(g) == 1), left.tolist()):
-        slots[members], seeds[bucket[members[0]]] = slot, -slot - 1
-    return seeds, slots
-
-
-def find(shard: dict, key: int) -> bytes | None:
-    """The ids of one document of a shard, or None: a hash, a stored key and a slice, whatever the shard's size."""
-    seeds, order = np.frombuffer(shard["seeds"], "<i4"), np.frombuffer(shard["slots"], "<i4")
-    if not len(order):
-        return None
-    one = np.array([key], np.int64)
-    seed = int(seeds[int(key_hash(one, 0)[0] % np.uint64(len(seeds)))])
-    at = int(order[-seed - 1 if seed < 0 else int(key_hash(one, seed)[0] % np.uint64(len(order)))])
-    keys, ends = np.frombuffer(shard["keys"], "<i8"), np.frombuffer(shard["ends"], "<i8")
-    if keys[at] != key:
-        return None
-    start = int(ends[at - 1]) if at else 0
-    ids = np.frombuffer(shard["ids"], f"<u{shard['width']}")[start : int(ends[at])]
-    return ids.astype("<u4").tobytes()
+    levels, taken = [], [np.zeros(0, bool)]
+    while len(keys):
+        size = PLACES * len(keys)
+        place = (key_hash(keys, len(levels)) % np.uint64(size)).astype(np.int64)
+        alone = np.bincount(place, minlength=size) == 1
+        levels.append(size)
+        taken.append(alone)
+        keys = keys[~alone[place]]
+    bits = np.packbits(np.concatenate(taken), bitorder="little")
+    words = np.pad(bits, (0, -len(bits) % 8)).view("<u8")
+    ranks = np.cumsum(np.bitwise_count(words), dtype="<i4") - np.bitwise_count(words)
+    return np.array(levels, "<i4"), words, ranks.astype("<i4")
+
+
+def slots_of(keys: np.ndarray, levels: np.ndarray, words: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The slot of each key; a key that the hash wasn't made of gets any slot, or -1."""
+    slots, left, start = np.full(len(keys), -1, np.int64), np.arange(len(keys)), 0
+    for level, size in enumerate(levels.tolist()):
+        place = start + (key_hash(keys[left], level) % np.uint64(size)).astype(np.int64)
+        word, bit = words[place >> 6], (place & 63).astype(np.uint64)
+        taken = (word >> bit & np.uint64(1)).astype(bool)
+        before = np.bitwise_count(word & ((np.uint64(1) << bit) - np.uint64(1)))
+        slots[left[taken]] = (ranks[place >> 6] + before)[taken]
+        left, start = left[~taken], start + size
+    return slots
+
+
+def rows_of(shard: dict, keys: np.ndarray) -> np.ndarray:
+    """The row of the first document with each key in a shard, or -1: a hash and a stored key, whatever the shard's size."""
+    parts = (np.frombuffer(shard[c], t) for c, t in (("levels", "<i4"), ("bits", "<u8"), ("ranks", "<i4")))
+    slots, order, stored = slots_of(keys, *parts), np.frombuffer(shard["slots"], "<i4"), np.frombuffer(shard["keys"], "<i8")
+    rows = np.where(slots >= 0, order[slots], -1)
+    return np.where((rows >= 0) & (stored[rows] == keys), rows, -1)
+
+
+def ids_at(shard: dict, row: int) -> tuple[int, bytes]:
+    """Where the ids of a document of a shard start, and the ids."""
+    ends = np.frombuffer(shard["ends"], "<i8")
+    start = int(ends[row - 1]) if row else 0
+    ids = np.frombuffer(shard["ids"], f"<u{shard['width']}", int(ends[row]) - start, start * shard["width"])
+    return start, ids.astype("<u4").tobytes()
 
 
 def make_shard(number: int, keys: list[int], texts: list[bytes], width: int) -> pa.RecordBatch:
@@ -76,13 +89,15 @@ def make_shard(number: int, keys: list[int], texts: list[bytes], width: int) ->
     """
     keys = np.array(keys, "<i8")
     distinct, first = np.unique(keys, return_index=True)
-    seeds, slots = perfect_hash(distinct)
+    hashed = perfect_hash(distinct)
     order = np.empty(len(distinct), "<i4")
-    order[slots] = first
+    order[slots_of(distinct, *hashed)] = first
     ends = np.cumsum([len(t) // 4 for t in texts], dtype="<i8")
-    ids = np.frombuffer(b"".join(texts), "<u4").astype(f"<u{width}")
-    values = (number, int(keys[0]), int(keys[-1]), len(ids), width, *(x.tobytes() for x in (ids, ends, keys, seeds.astype("<i4"), order)))
-    types = [pa.int64()] * 4 + [pa.int32()] + [pa.binary()] * 5
+    ids = np.frombuffer(b"".join(texts), "<u4")
+    if len(ids) and int(ids.max()) >> (8 * width):
+        raise ValueError(f"token id {ids.max()} needs more than {width} bytes")
+    values = (number, int(keys[0]), int(keys[-1]), len(ids), width, *(x.tobytes() for x in (ids.astype(f"<u{width}"), ends, keys, *hashed, order)))
+    types = [pa.int64()] * 4 + [pa.int32()] + [pa.binary()] * 7
     return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], [c.split()[0] for c in STORE.split(", ")])
 
 
@@ -112,18 +127,24 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, width: int = 2) -
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents of a store: `doc_id`, `start` (ids of all documents before it), `n_tokens` and `ids`."""
+    """All documents of a store: `doc_id`, `start` (ids of all documents before it), `n_tokens` and `ids`.
+
+    Each one is looked up by its key. Only later rows of a repeated key aren't in the hash; they are read in place.
+    """
     store = spark.read.parquet(folder)
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     starts = store.select("shard", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("base"))  # one short row a shard
+    columns = ["shard", "width", "ids", "ends", "keys", "levels", "bits", "ranks", "slots"]
 
-    def split(shard: int, width: int, ids: bytes, ends: bytes, keys: bytes):
-        start = 0
-        for key, end in zip(np.frombuffer(keys, "<i8").tolist(), np.frombuffer(ends, "<i8").tolist()):
-            yield shard, key, start, end - start, np.frombuffer(ids, f"<u{width}", end - start, start * width).astype("<u4").tobytes()
-            start = end
+    def split(*values):
+        shard = dict(zip(columns, values))
+        keys = np.frombuffer(shard["keys"], "<i8")
+        again = np.r_[False, keys[1:] == keys[:-1]]
+        for key, row in zip(keys.tolist(), np.where(again, np.arange(len(keys)), rows_of(shard, keys)).tolist()):
+            start, ids = ids_at(shard, row)
+            yield shard["shard"], key, start, len(ids) // 4, ids
 
-    own = flat_map(store.select("shard", "width", "ids", "ends", "keys"), split, "shard long, id long, at long, n_tokens long, ids binary")
+    own = flat_map(store.select(columns), split, "shard long, id long, at long, n_tokens long, ids binary")
     return own.join(starts, "shard").select(real_id().alias("doc_id"), (F.col("base") + F.col("at")).alias("start"), "n_tokens", "ids")
 
 
@@ -134,8 +155,11 @@ def read_document(spark: SparkSession, folder: str, doc_id: int | None) -> bytes
     """
     key = NO_ID if doc_id is None else doc_id
     shards = spark.read.parquet(folder).where((F.col("first_id") <= key) & (F.col("last_id") >= key)).orderBy("shard")
-    found = (find(shard.asDict(), key) for shard in shards.toLocalIterator())
-    return next((ids for ids in found if ids is not None), None)
+    for shard in map(Row.asDict, shards.toLocalIterator()):
+        row = int(rows_of(shard, np.array([key], np.int64))[0])
+        if row >= 0:
+            return ids_at(shard, row)[1]
+    return None
 
 
 def stored_token_digests(spark: SparkSession, folder: str) -> DataFrame:

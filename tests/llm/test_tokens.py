@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from refwatch.llm.packing import OpenSequences, pack
-from refwatch.llm.token_store import key_hash, perfect_hash, read_document, read_tokens, write_tokens
+from refwatch.llm.token_store import make_shard, perfect_hash, read_document, read_tokens, slots_of, write_tokens
 from refwatch.llm.tokens import word_tokenizer
 
 # Made-up texts with special tokens, combining marks and unusual blanks.
@@ -41,12 +41,20 @@ def test_store_round_trip_and_keyed_access(spark, make_docs):
 
 @pytest.mark.parametrize("count", [0, 1, 2, 5, 1000, 20_000])
 def test_perfect_hash_fills_every_slot_once(count):
-    keys = np.unique(np.random.default_rng(count).integers(-(2**62), 2**62, count))
-    seeds, slots = perfect_hash(keys)
+    draw = np.random.default_rng(count)
+    keys = np.unique(draw.integers(-(2**62), 2**62, count))
+    hashed = perfect_hash(keys)
+    slots = slots_of(keys, *hashed)
     assert sorted(slots.tolist()) == list(range(len(keys)))
-    for key, slot in list(zip(keys, slots))[:200]:
-        seed = seeds[int(key_hash([key], 0)[0] % np.uint64(len(seeds)))]
-        assert slot == (-seed - 1 if seed < 0 else key_hash([key], int(seed))[0] % np.uint64(len(keys)))
+    assert [int(slots_of(keys[k : k + 1], *hashed)[0]) for k in range(min(200, len(keys)))] == slots[:200].tolist()
+    others = slots_of(draw.integers(-(2**62), 2**62, 1000), *hashed)
+    assert others.min() >= -1 and others.max() < max(1, len(keys))
+
+
+def test_ids_that_need_more_bytes_are_refused():
+    with pytest.raises(ValueError, match="65536 needs more than 2 bytes"):
+        make_shard(0, [1], [np.array([5, 65536], "<u4").tobytes()], 2)
+    assert make_shard(0, [1], [np.array([5, 65535], "<u4").tobytes()], 2).num_rows == 1
 
 
 def test_pieces_cover_documents_and_fill_sequences_without_gaps(make_docs):
