@@ -20,11 +20,14 @@ from refwatch.plans import (
     enrich,
     fields,
     incremental,
+    membership,
     network,
+    payments,
     profile,
     quality,
     report,
     review,
+    rewards,
     signals,
     state,
     summaries,
@@ -53,7 +56,10 @@ JOBS = {
         network.referral_chain_components, network.referral_reach, network.referral_reach_approx, review.audit_sample,
         review.referrer_anomaly_score, incremental.incremental_report_refresh, fields.title_case_names,
         fields.transaction_local_time, fields.reward_days, streaming.streaming_referral_verdicts,
-        streaming.streaming_log_rollup, streaming.streaming_monthly_counts,
+        streaming.streaming_log_rollup, streaming.streaming_monthly_counts, report.report_from_csv,
+        membership.lapsed_referrer_rewards, membership.existing_member_referees, membership.member_club_moves,
+        network.linked_identities, payments.reward_payment_reconciliation, rewards.member_reward_statement,
+        rewards.reward_rule_relaxation, review.referrer_review_queue,
     )
 }
 

@@ -21,7 +21,7 @@ from refwatch.plans.enrich import COMPAT, CORRECTED, enrich
 from refwatch.plans.rules import PREDICATES, VALID_RULES, first_rule, judge, predicates
 from refwatch.schemas import REPORT, REPORT_COLUMNS
 from refwatch.session import stable_output
-from refwatch.sources.csv import read_csv_table, write_csv_table
+from refwatch.sources.csv import read_csv_table, read_csv_tables, write_csv_table
 from refwatch.sources.tables import POS, AuditTables, read_tables
 
 FIRST_ID = 101
@@ -96,6 +96,15 @@ def referral_report(spark: SparkSession, path: str) -> DataFrame:
     return report
 
 
+def report_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The audit report over CSV exports ``{path}/{table}.csv`` of the seven tables, written as CSV like any report."""
+    report = report_of(read_csv_tables(spark, path))
+    target = stable_output(spark, "report_from_csv")
+    if target is not None:
+        write_report(report, target)
+    return report
+
+
 def referral_report_corrected(spark: SparkSession, path: str) -> DataFrame:
     """The report with the two time defects removed (see ``enrich`` and ``rules``)."""
     report = report_of(read_tables(spark, path), CORRECTED)
