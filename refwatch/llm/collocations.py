@@ -16,7 +16,7 @@ from refwatch.llm.texts import documents, word_hashes
 from refwatch.session import drop_table, materialize, store_table
 
 #: A language is mined in at least so many shards, and a shard holds about so many bytes of text at most.
-SHARDS, SHARD_BYTES = 32, 24_000_000
+SHARDS, SHARD_BYTES = 32, 40_000_000
 #: Tasks know the sizes of so many languages, the largest ones; phrases of others are counted without a local support.
 KNOWN_SIZES = 1000
 #: Size of the filter that tells a task which phrases to count: 8 MB, whatever the number of phrases.
@@ -41,8 +41,9 @@ class Numbers(dict):
 class Shard:
     """Consecutive texts of one language, as numbers of words; 0 lies between two pieces."""
 
-    def __init__(self, lang: str):
-        self.lang, self.size, self.parts, self.numbers = lang, 0, [], Numbers({BREAK: 0})
+    def __init__(self, lang: str, size: int = 0, parts: list | None = None, numbers: Numbers | None = None):
+        self.lang, self.size, self.parts, self.numbers = lang, size, parts or [], numbers or Numbers({BREAK: 0})
+        self.cut = None
 
     def add(self, text: bytes) -> None:
         words = text.translate(PLAIN).replace(BREAK, b" \xff ").split()
@@ -50,6 +51,20 @@ class Shard:
         self.parts.append(np.zeros(1, np.int32))
         self.size += len(text)
 
+    def full_part(self, full: float) -> Shard | None:
+        """Splits off the first texts, of the size `full`, once half as much has come after them.
+
+        So a task ends with no small rest, in which single occurrences would pass for frequent ones.
+        """
+        if self.cut is None and self.size >= full:
+            self.cut = len(self.parts), self.size
+        if self.size < 1.5 * full or self.cut[0] == len(self.parts):
+            return None
+        count, size = self.cut
+        part = Shard(self.lang, size, self.parts[:count], self.numbers)
+        self.parts, self.size, self.cut = self.parts[count:], self.size - size, None
+        return part
+
     def phrases(self, longest: int, keep: Callable) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
         """For each length: hashes of the phrases that `keep` (hashes, counts) chooses, their counts, and their words' numbers.
 
@@ -84,8 +99,9 @@ def shards(batches: Iterator[pa.RecordBatch], sizes: dict[str, int], shard_bytes
             if lang not in opened:
                 opened[lang] = Shard(lang)
             opened[lang].add(text.as_py())
-            if lang in sizes and opened[lang].size * SHARDS >= sizes[lang]:
-                yield opened.pop(lang)
+            full = opened[lang].full_part(sizes[lang] / SHARDS) if sizes.get(lang) else None
+            if full:
+                yield full
             elif sum(shard.size for shard in opened.values()) >= shard_bytes:
                 yield from opened.values()
                 opened = {}
@@ -93,24 +109,36 @@ def shards(batches: Iterator[pa.RecordBatch], sizes: dict[str, int], shard_bytes
 
 
 def locally_frequent(sizes: dict[str, int], min_count: int, longest: int, shard_bytes: int):
-    """Hashes of the phrases that reach their share of `min_count` in some shard.
+    """Hashes of the phrases that reach their share of `min_count` in some shard, and by how much: `over`.
 
-    `seen` is `min_count` then. In a language so large that every phrase would reach its share, or whose size isn't
-    in `sizes`, `seen` is how often the shard holds the phrase: added up, it still leaves out those under `min_count`.
+    One occurrence less than that share may be in each shard that doesn't report a phrase, so `over` is what a shard
+    holds beyond it. A row without a phrase says how many occurrences a shard may hold unreported. In languages
+    of many shards, or whose size isn't in `sizes`, that is none: each shard reports all of its phrases.
     """
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = {lang: at for at, lang in enumerate(sizes)}
         for shard in shards(batches, sizes, shard_bytes):
-            size = sizes.get(shard.lang)
-            add_up = size is None or size > min_count * shard_bytes
-            least = 1 if add_up else max(1, -(-min_count * shard.size // max(1, size)))
+            least = max(1, -(-min_count * shard.size // sizes[shard.lang])) if sizes.get(shard.lang) else 1
+            row = lambda phrases, over: pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(over), numbers.get(shard.lang, -1), np.int32)), phrases, pa.array(over, pa.int64())], ["lang", "phrase", "over"]
+            )
+            yield row(pa.nulls(1, pa.int64()), np.array([least - 1]))
             for found, counts, _ in shard.phrases(longest, lambda _, counts: counts >= least):
-                seen = counts if add_up else np.full(len(found), min_count)
-                yield pa.RecordBatch.from_pydict({"phrase": found.view(np.int64), "seen": seen.astype(np.int64)})
+                yield row(pa.array(found.view(np.int64)), counts - (least - 1))
 
     return mine
 
 
+def candidates(local: DataFrame, min_count: int) -> DataFrame:
+    """Phrases that may occur `min_count` times: what shards report, and what may be unreported in all of them."""
+    unreported = {row["lang"]: row["over"] for row in local.where("phrase is null").collect()}  # KNOWN_SIZES + 1 rows at most
+    found = local.where("phrase is not null")
+    if unreported:
+        found = found.where(F.col("over") + F.create_map(*[F.lit(x) for pair in unreported.items() for x in pair])[F.col("lang")] >= min_count)
+    return found
+
+
 def phrase_filter(phrases: DataFrame) -> np.ndarray:
     """A bit for each hash value modulo FILTER_BITS that some phrase has."""
     cell = F.pmod("phrase", F.lit(FILTER_BITS)) + 1
@@ -149,9 +177,11 @@ def phrase_counts(docs: DataFrame, min_count: int = 100, longest: int = 5, shard
     texts = docs.select(F.coalesce(docs["lang"].cast("string"), F.lit("und")).alias("lang"), F.coalesce(docs["text"].cast("binary"), F.lit(b"")).alias("text"))
     largest = texts.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")).orderBy(F.col("size").desc(), "lang").limit(KNOWN_SIZES)
     sizes = {row["lang"]: row["size"] for row in largest.collect()}
-    local = texts.mapInArrow(locally_frequent(sizes, min_count, longest, shard_bytes), "phrase long, seen long")
-    candidates = local.groupBy("phrase").agg(F.sum("seen").alias("seen")).where(F.col("seen") >= min_count)
-    counted = texts.mapInArrow(exact_counts(phrase_filter(candidates), sizes, longest, shard_bytes), "lang string, phrase string, a long")
+    local = texts.mapInArrow(locally_frequent(sizes, min_count, longest, shard_bytes), "lang int, phrase long, over long")
+    local, folder = store_table(local.groupBy("lang", "phrase").agg(F.sum("over").alias("over")))
+    bits = phrase_filter(candidates(local, min_count))
+    drop_table(docs.sparkSession, folder)
+    counted = texts.mapInArrow(exact_counts(bits, sizes, longest, shard_bytes), "lang string, phrase string, a long")
     return counted.groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where((F.col("a") >= min_count) | (F.col("phrase") == ""))
 
 
@@ -189,8 +219,8 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, covere
     A null text is empty, a null language is `und`, repeated rows count each, and other columns are not used.
 
     Partitioned mining: a phrase with `min_count` occurrences reaches its proportional share of them in at least one
-    shard. Each shard is mined completely at that lower support; phrases found anywhere are then counted exactly in
-    all of them. Tasks learn which ones those are from a bit filter of a fixed size; a phrase that passes it by
+    shard. Each shard is mined completely at that lower support; phrases found anywhere that can still reach
+    `min_count` are then counted exactly in all of them. Tasks learn which ones those are from a bit filter of a fixed size; a phrase that passes it by
     chance is counted as well and falls out by its count.
     """
     spark = docs.sparkSession
