@@ -18,10 +18,13 @@ from pyspark.sql import SparkSession
 from refwatch.plans import (
     clean,
     enrich,
+    erasure,
     fields,
     incremental,
+    keys,
     membership,
     network,
+    outlook,
     payments,
     profile,
     quality,
@@ -34,6 +37,7 @@ from refwatch.plans import (
 )
 from refwatch.sources.csv import write_csv_table
 from refwatch.streaming import jobs as streaming
+from refwatch.streaming import payments as payment_stream
 
 JOBS = {
     fn.__name__: fn
@@ -59,7 +63,8 @@ JOBS = {
         streaming.streaming_log_rollup, streaming.streaming_monthly_counts, report.report_from_csv,
         membership.lapsed_referrer_rewards, membership.existing_member_referees, membership.member_club_moves,
         network.linked_identities, payments.reward_payment_reconciliation, rewards.member_reward_statement,
-        rewards.reward_rule_relaxation, review.referrer_review_queue,
+        rewards.reward_rule_relaxation, review.referrer_review_queue, erasure.personal_data_erasure,
+        keys.join_key_discovery, outlook.pending_referral_outlook, payment_stream.streaming_payment_matching,
     )
 }
 

@@ -67,3 +67,16 @@ SELECT concat_ws(',', {', '.join(f"CASE WHEN s & {1 << at} != 0 THEN '{c}' END"
 FROM sets LEFT JOIN audited ON has_reward AND {' AND '.join(f"({c} OR s & {1 << at} != 0)" for at, c in enumerate(WAIVABLE))}
 GROUP BY s
 """
+
+PERSONAL_DATA_ERASURE_SQL = CLEAN_PREFIX + """
+SELECT m.user_id,
+       (SELECT count(*) FROM user_logs u WHERE u.user_id = m.user_id AND coalesce(u.name, u.phone_number) IS NOT NULL) AS snapshots,
+       (SELECT count(*) FROM user_referrals r WHERE r.referee_id = m.user_id AND coalesce(r.referee_name, r.referee_phone) IS NOT NULL) AS referrals
+FROM m_state m WHERE m.is_deleted
+"""
+
+STREAMING_PAYMENT_MATCHING_SQL = """
+SELECT r.referral_id, r.transaction_id, min(r.referral_at) AS referral_at, min(p.transaction_at) AS paid_at
+FROM user_referrals r LEFT JOIN paid_transactions p ON p.transaction_id = r.transaction_id AND lower(p.transaction_status) = 'paid'
+WHERE r.transaction_id IS NOT NULL GROUP BY 1, 2
+"""

@@ -39,7 +39,7 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     return reader.parquet(pattern).withColumn(POS, scan_position())
 
 
-def _locations(spark: SparkSession, name: str, path: str, out: str | None, checkpoint: str | None) -> tuple[str, str]:
+def locations(spark: SparkSession, name: str, path: str, out: str | None, checkpoint: str | None) -> tuple[str, str]:
     """Output and progress folders, the same for each run over ``path``, so that a restart goes on where it stopped."""
     fixed = input_output(spark, name, path)
     if fixed is None and not (out and checkpoint):
@@ -71,7 +71,7 @@ def run_referral_verdicts(spark: SparkSession, path: str, out: str | None = None
     Parquet table ``out``; returns the table's folder. Rerunning with the same
     ``checkpoint`` resumes where the last run stopped (the file sink commits
     each micro-batch exactly once)."""
-    out, checkpoint = _locations(spark, "streaming_referral_verdicts", path, out, checkpoint)
+    out, checkpoint = locations(spark, "streaming_referral_verdicts", path, out, checkpoint)
     query = (
         referral_verdict_stream(spark, path)
         .writeStream.format("parquet")
@@ -142,7 +142,7 @@ def latest_version(spark: SparkSession, table: str, before: int | None = None) -
 
 def run_log_rollup(spark: SparkSession, path: str, out: str | None = None, checkpoint: str | None = None) -> str:
     """Process every arrived log event and upsert the roll-up state table ``out``."""
-    out, checkpoint = _locations(spark, "streaming_log_rollup", path, out, checkpoint)
+    out, checkpoint = locations(spark, "streaming_log_rollup", path, out, checkpoint)
     query = (
         log_rollup_stream(spark, path)
         .writeStream.outputMode("update")
@@ -183,7 +183,7 @@ def monthly_count_streams(spark: SparkSession, path: str) -> tuple[DataFrame, Da
 
 
 def run_monthly_counts(spark: SparkSession, path: str, out: str | None = None, checkpoint: str | None = None) -> str:
-    out, checkpoint = _locations(spark, "streaming_monthly_counts", path, out, checkpoint)
+    out, checkpoint = locations(spark, "streaming_monthly_counts", path, out, checkpoint)
     rows, ids = monthly_count_streams(spark, path)
     for name, stream in (("rows", rows), ("ids", ids)):
         query = (
