@@ -103,3 +103,17 @@ def test_empty_table(spark, make_docs):
     write_tokens(make_docs([]), word_tokenizer(), folder)
     assert read_tokens(spark, folder).count() == pack(make_docs([]), word_tokenizer()).count() == 0
     assert read_document(spark, folder, 1) is None
+
+
+def test_number_of_sequences_hardly_depends_on_tasks(make_docs):
+    draw = np.random.default_rng(4)
+    docs = make_docs([(at, "word " * int(n)) for at, n in enumerate(draw.integers(0, 300, 600))])
+    counts = []
+    for tasks in (1, 40):
+        rows = pack(docs.repartition(tasks), word_tokenizer(), capacity=256, digest=True).collect()
+        places = sorted((r["sequence_id"], r["offset"], r["length"]) for r in rows)
+        for (one, at, length), (other, after, _) in zip(places, places[1:]):
+            assert after == (at + length if one == other else 0)
+        counts.append(len({r["sequence_id"] for r in rows}))
+    least = sum(r["length"] for r in rows) / 256
+    assert max(counts) <= 1.1 * least
