@@ -29,8 +29,9 @@ SIZE = len(STATISTICS)
 CENTRAL, CONSISTENCY = 0.5, 1.7
 #: Squared distance beyond which about one in 100,000 normal vectors lies.
 CUTOFF = 36.0
-#: Smaller groups of a language are estimated together.
-GROUP_DOCS = 200
+#: A source's own estimates weigh n / (n + OWN_DOCS) for its n documents of a language, those of the whole language the rest.
+OWN_DOCS = 200
+ESTIMATES = "center array<double>, precision array<double>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -97,23 +98,35 @@ def spread(quartiles: list[list[float]]) -> tuple[list[float], list[float]]:
     return middle.tolist(), np.diag(1 / variance).ravel().tolist()
 
 
-def central_estimates(vectors: DataFrame, steps: int) -> DataFrame:
-    """`center` and `precision` of each `part`, from the CENTRAL share of its vectors that lie closest together.
+def central_moments(vectors: DataFrame, steps: int) -> DataFrame:
+    """Means `m` of the values and `p` of their products in each `part`, over the CENTRAL share that lies closest together.
 
     Starts from quartiles; each step keeps the closest vectors and estimates anew from them, which never
     raises the covariance determinant.
     """
-    schema = "center array<double>, precision array<double>"
     quartiles = F.array(*[F.percentile_approx(F.col("values")[i], [0.25, 0.5, 0.75], 1000) for i in range(SIZE)])
-    found, _ = store_table(add_columns(vectors.groupBy("part").agg(quartiles.alias("q")), spread, ["q"], schema).drop("q"))
+    found, _ = store_table(add_columns(vectors.groupBy("part").agg(quartiles.alias("q")), spread, ["q"], ESTIMATES).drop("q"))
     means = F.array(*[F.avg(F.col("values")[i]) for i in range(SIZE)])
     products = F.array(*[F.avg(F.col("values")[i] * F.col("values")[j]) for i in range(SIZE) for j in range(i, SIZE)])
-    for _ in range(steps):
+    for step in range(steps):
+        if step:
+            found = add_columns(moments, estimate, ["m", "p"], ESTIMATES)
         near = with_distance(vectors.join(found, "part")).select("part", "values", "distance")
         limits, _ = store_table(near.groupBy("part").agg(F.percentile_approx("distance", CENTRAL, 1000).alias("limit")))
-        moments = near.join(limits, "part").where("distance <= limit").groupBy("part").agg(means.alias("m"), products.alias("p"))
-        found, _ = store_table(add_columns(moments, estimate, ["m", "p"], schema).drop("m", "p"))
-    return found
+        moments, _ = store_table(near.join(limits, "part").where("distance <= limit").groupBy("part").agg(means.alias("m"), products.alias("p")))
+    return moments
+
+
+def source_estimates(vectors: DataFrame, steps: int) -> DataFrame:
+    """`center` and `precision` for each `in_lang` and `in_source`, the source's own blended with those of its language."""
+    own, whole = F.to_json(F.struct("in_lang", "in_source")), F.to_json(F.struct("in_lang"))
+    groups, _ = store_table(vectors.groupBy("in_lang", "in_source").count().select("*", own.alias("own"), whole.alias("whole")))
+    parts = groups.select("in_lang", "in_source", F.explode(F.array("own", "whole")).alias("part"))
+    moments = central_moments(vectors.join(parts, ["in_lang", "in_source"]).select("part", "values"), steps)
+    both = groups.join(moments.toDF("own", "own_m", "own_p"), "own").join(moments.toDF("whole", "whole_m", "whole_p"), "whole")
+    share = F.col("count") / (F.col("count") + OWN_DOCS)
+    blend = lambda name: F.zip_with(f"own_{name}", f"whole_{name}", lambda x, y: share * x + (1 - share) * y).alias(name)
+    return add_columns(both.select("in_lang", "in_source", blend("m"), blend("p")), estimate, ["m", "p"], ESTIMATES).drop("m", "p")
 
 
 def judge_quality(docs: DataFrame, min_words: int = 20, max_repeats: int = 30, steps: int = 4, with_text: bool = True) -> DataFrame:
@@ -122,7 +135,7 @@ def judge_quality(docs: DataFrame, min_words: int = 20, max_repeats: int = 30, s
     `base_failed`: fewer than `min_words` words, or over `max_repeats` % of them in repeated 8-word windows.
     The others are compared with documents of their language and source: estimates of the minimum covariance
     determinant describe the central part of each group, and texts whose statistics lie beyond CUTOFF from it
-    are not `kept`. Sources with under GROUP_DOCS documents of a language are taken together.
+    are not `kept`. The fewer documents a source has, the more the estimates for its whole language count.
 
     Null texts have no words and fail. A null language or source is a value of its own. Repeated rows are
     judged each on its own.
@@ -140,12 +153,7 @@ def judge_quality(docs: DataFrame, min_words: int = 20, max_repeats: int = 30, s
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeats)
 
     vectors = counted.where(~failed).select("in_lang", "in_source", "values")
-    small = F.col("count") < GROUP_DOCS
-    sizes = vectors.groupBy("in_lang", "in_source").count()
-    part = F.to_json(F.struct("in_lang", F.when(~small, F.col("in_source")).alias("in_source")))
-    parts, _ = store_table(sizes.select("in_lang", "in_source", part.alias("part")))
-    found = central_estimates(vectors.join(parts, ["in_lang", "in_source"]).select("part", "values"), steps)
-    estimates, _ = store_table(parts.join(found, "part").drop("part"))
+    estimates, _ = store_table(source_estimates(vectors, steps))
 
     judged = with_distance(counted.join(estimates, ["in_lang", "in_source"], "left")).withColumns({
         "base_failed": failed,

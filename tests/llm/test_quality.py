@@ -37,3 +37,18 @@ def test_counts_and_outliers(spark):
         elif r["doc_id"] < 4000:
             assert not r["kept"]
     assert judge_quality(docs.limit(0)).count() == 0
+
+
+def test_a_growing_source_keeps_its_verdicts(spark):
+    draw = random.Random(3)
+    word = lambda: "".join(draw.choice("abcdefghi") for _ in range(draw.randint(2, 8)))
+    clean = lambda: " ".join(word() for _ in range(draw.randint(30, 120)))
+    # Texts made up to fail carry a symbol after each word.
+    small = [(k, clean(), "en", "small") for k in range(190)] + [(190 + k, " ".join(w + "#" for w in clean().split()), "en", "small") for k in range(5)]
+    others = [(1000 + k, clean(), "en", "large") for k in range(600)]
+    more = [(5000 + k, clean(), "en", "small") for k in range(20)]
+    schema = "doc_id long, text string, lang string, source string"
+    verdicts = lambda rows: {r["doc_id"]: r["kept"] for r in judge_quality(spark.createDataFrame(rows, schema), with_text=False).collect() if r["doc_id"] < 1000}
+    before = verdicts(small + others)
+    assert before == {k: k < 190 for k in range(195)}
+    assert verdicts(small + others + more) == before
