@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from refwatch.session import drop_table, materialize, store_table
 
+#: Pairs of nodes that may be sent to every task.
+MOST_SENT = 200_000
+
 
 def clean_edges(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """Distinct (src, dst) edges with both ends non-null and different."""
@@ -86,24 +89,32 @@ def reachability(edges: DataFrame, src: str, dst: str) -> DataFrame:
     Breadth-first from all roots at once: each round extends only the newest
     frontier by one edge and keeps pairs not reached before. The output is the
     reachability relation itself, which is what reach counts are made of.
+    Small frontiers are sent to the edges and to the pairs reached before, so
+    late rounds of long chains don't move those again.
     """
     e = materialize(clean_edges(edges, src, dst))
-    frontier = e.select(F.col("src").alias("root"), F.col("dst").alias("node"), F.lit(1).alias("distance"))
-    frontier = visited = materialize(frontier)
-    depth = 1
-    while not frontier.isEmpty():
+    frontier = visited = e.select(F.col("src").alias("root"), F.col("dst").alias("node"), F.lit(1).alias("distance"))
+    depth, size = 1, frontier.count()
+    while size:
         depth += 1
-        step = (
-            frontier.join(e, frontier["node"] == e["src"])
-            .select(frontier["root"], e["dst"].alias("node"))
+        step = materialize(
+            _sent_if_small(frontier, size).join(e.toDF("via", "next"), F.col("node") == F.col("via"))
+            .select("root", F.col("next").alias("node"))
             .filter(F.col("node") != F.col("root"))
             .distinct()
         )
-        frontier = materialize(step.join(visited, ["root", "node"], "left_anti").withColumn("distance", F.lit(depth)))
+        known = visited.select("root", "node").join(_sent_if_small(step, step.count()), ["root", "node"], "left_semi")
+        frontier = materialize(step.join(known, ["root", "node"], "left_anti").withColumn("distance", F.lit(depth)))
+        size = frontier.count()
         visited = visited.unionByName(frontier)  # each round's pairs are stored once
     return visited
 
 
+def _sent_if_small(pairs: DataFrame, size: int) -> DataFrame:
+    """``pairs``, of which there are ``size``, marked to be sent to every task if they are few."""
+    return F.broadcast(pairs) if size <= MOST_SENT else pairs
+
+
 def approximate_reach(edges: DataFrame, src: str, dst: str, lg_k: int = 12) -> DataFrame:
     """(root, reach): an estimate of how many nodes each root reaches by one or
     more directed edges, without materialising the reachability relation.

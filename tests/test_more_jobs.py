@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comparing import canon, duck_for
-from refwatch.operators.graph import connected_components, reachability
+from refwatch.operators.graph import MOST_SENT, _sent_if_small, connected_components, reachability
 from refwatch.plans import audit_sql as sql
 from refwatch.plans import incremental, network, profile, quality, report, review, signals, state
 from refwatch.schemas import TABLE_NAMES
@@ -71,6 +71,15 @@ def test_graph_operators_do_not_depend_on_direction_or_repeats(spark):
     assert reachability(e1, "referrer_id", "referee_id").count() == 3
 
 
+def test_late_rounds_of_reach_do_not_move_the_pairs_reached_before(spark):
+    found = reachability(_edges(spark, [(f"n{k}", f"n{k + 1}") for k in range(6)]), "referrer_id", "referee_id")
+    assert {(r.root, r.node): r.distance for r in found.collect()} == {(f"n{a}", f"n{b}"): b - a for a in range(6) for b in range(a + 1, 7)}
+    # A few new pairs are looked up among those reached before by sending the new ones to every task.
+    few = spark.range(10)
+    assert _sent_if_small(few, 10)._jdf.queryExecution().logical().toString().startswith("ResolvedHint")
+    assert _sent_if_small(few, MOST_SENT + 1) is few
+
+
 def test_streaming_restart_neither_loses_nor_repeats(spark, small_dir):
     out = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp") + "/verdicts"
     ckpt = tempfile.mkdtemp(prefix="run-stream-ckpt-", dir="/tmp")
