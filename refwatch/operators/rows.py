@@ -12,8 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from refwatch.session import materialize
 from refwatch.sources.tables import POS
 
+#: So many hashes of repeated rows are sent to every task at most (8 bytes each).
+MOST_REPEATED = 1 << 21
+
 
 def data_columns(df: DataFrame, pos: str = POS) -> list[str]:
     return [c for c in df.columns if c != pos]
@@ -30,6 +34,22 @@ def distinct_first(df: DataFrame, columns: Sequence[str] | None = None, pos: str
     return df.groupBy(*cols).agg(F.min(pos).alias(pos)).select(*df.columns)
 
 
+def distinct_first_of_few(df: DataFrame, unhashed: Sequence[str] = ()) -> DataFrame:
+    """``distinct_first`` for tables in which few rows have copies: only those rows move between tasks.
+
+    Equal rows have equal hashes, so a row whose hash is unique has no copy and stays where it was read. Rows whose
+    hash repeats are compared as a whole. ``unhashed`` columns, such as costly ones, are left to that comparison.
+    Where too many hashes repeat, all rows are compared as a whole.
+    """
+    mark = F.xxhash64(*[c for c in data_columns(df) if c not in unhashed])
+    repeated = materialize(df.groupBy(mark.alias("_mark")).count().where("count > 1").select("_mark"))
+    if repeated.count() > MOST_REPEATED:
+        return distinct_first(df)
+    marked, repeated = df.withColumn("_mark", mark), F.broadcast(repeated)
+    alone = marked.join(repeated, "_mark", "left_anti").select(*df.columns)
+    return alone.unionByName(distinct_first(marked.join(repeated, "_mark", "left_semi").select(*df.columns)))
+
+
 def latest_non_null(
     df: DataFrame,
     key: str,

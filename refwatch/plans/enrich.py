@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from refwatch.functions.text import first_number
 from refwatch.functions.time import DEFAULT_ZONE, localize, localize_instant
 from refwatch.operators.joins import left_lookup
-from refwatch.operators.rows import distinct_first
-from refwatch.plans.clean import CleanTables, clean, clean_leads, clean_members, clean_referral_logs, title_cased
+from refwatch.operators.rows import distinct_first_of_few
+from refwatch.plans.clean import TITLE_CASED, CleanTables, clean, clean_leads, clean_members, clean_referral_logs, title_cased
 from refwatch.plans.clean import clean_rewards, clean_statuses, clean_transactions
 from refwatch.plans.state import lead_state, log_rollup, log_rollup_by_time, member_state
 from refwatch.sources.tables import POS, AuditTables, read_tables
@@ -47,12 +47,11 @@ def source_category(source: Column, lead_category: Column) -> Column:
 def referrals_by_id(raw_referrals: DataFrame) -> DataFrame:
     """Cleaned referrals (title-cased names, whole-row distinct at first copy).
 
-    The distinct hashes on every column and combines map-side, so even a
-    referral id shared by a large share of the rows spreads over many tasks;
-    the joins on referral_id that follow can then be split by adaptive
-    skew-join handling, which an aggregation partitioned on the id could not.
+    Only rows with copies are moved to find the first ones. These are hashed on every column, so even a
+    referral id shared by a large share of the rows spreads over many tasks; the joins on referral_id that
+    follow can then be split by adaptive skew-join handling, which an aggregation partitioned on the id could not.
     """
-    return distinct_first(title_cased("user_referrals", raw_referrals))
+    return distinct_first_of_few(title_cased("user_referrals", raw_referrals), TITLE_CASED["user_referrals"])
 
 
 def reward_lookup(clean_rewards_df: DataFrame) -> DataFrame:
@@ -107,7 +106,7 @@ def enrich(tables: AuditTables, mode: str = COMPAT, referrals: DataFrame | None
     """
     refs = referrals if referrals is not None else referrals_by_id(tables.user_referrals)
     if mode == COMPAT:
-        rollup = log_rollup(clean_referral_logs(tables.user_referral_logs))
+        rollup = log_rollup(distinct_first_of_few(tables.user_referral_logs))
     elif mode == CORRECTED:
         rollup = log_rollup_by_time(tables.user_referral_logs)
     else:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from refwatch.operators.joins import left_lookup
 from refwatch.operators.numbering import number_rows
-from refwatch.operators.rows import distinct_first, latest_non_null, order_nulls_last
+from refwatch.operators.rows import distinct_first, distinct_first_of_few, latest_non_null, order_nulls_last
 from refwatch.sources.tables import POS, positioned
 
 
@@ -46,3 +46,20 @@ def test_left_lookup_null_keys_never_match(spark):
         out = left_lookup(left, right, "k", "key", ["v"], salt_nulls=salt_nulls)
         got = sorted((r.p, r.v) for r in out.collect())
         assert got == [(0, 1), (0, 2), (1, None), (2, None), (3, None)]
+
+
+def test_numbered_rows_come_in_order_and_keep_the_columns_asked_for(spark):
+    df = positioned(spark.range(0, 3000).withColumn("p", (F.col("id") * 7919) % 3001), "p").repartition(7)
+    got = number_rows(df, [F.col(POS)], id_col="n", start=1, bucket_rows=100, columns=["p"])
+    assert got.columns == ["p", "n"]
+    rows = [(r.p, r.n) for r in got.collect()]
+    assert [n for _, n in rows] == list(range(1, 3001)) and rows == sorted(rows)
+
+
+def test_few_copies_are_dropped_without_moving_the_other_rows(spark):
+    rows = [(f"k{i}", i % 5 or None, i) for i in range(200)] + [("k3", 3, 200), ("k10", None, 201), (None, None, 202), (None, None, 203)]
+    df = positioned(spark.createDataFrame(rows, "k string, v int, p int"), "p").drop("p")
+    few = distinct_first_of_few(df)
+    assert sorted(few.collect(), key=str) == sorted(distinct_first(df).collect(), key=str)
+    plan = few._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("LeftAnti") < plan.index("Aggregate")  # the rows without copies are not grouped

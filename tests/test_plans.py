@@ -21,9 +21,11 @@ def test_report_plan_has_no_python_no_cartesian_and_no_global_window(spark, smal
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     lines = plan.splitlines()
-    # Rows are numbered inside buckets; the only single-partition step is the
-    # running sum over the small table of per-bucket counts.
-    assert any("row_number()" in line and re.search(r"\], \[_bucket#\d+\]", line) for line in lines)
+    # Rows are stored in order, each with its place in its partition. Only the small table of rows
+    # per partition moves to number them, and the only single-partition step is the running sum over it.
+    assert "row_number()" not in plan
+    moved = [line for line in lines if re.search(r"Exchange (hash|range)partitioning", line)]
+    assert moved and all(re.search(r"partitioning\(_part#\d+L?, ", line) for line in moved)
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             above = lines[max(0, i - 3):i]
