@@ -76,7 +76,7 @@ def test_late_rounds_of_reach_do_not_move_the_pairs_reached_before(spark):
     assert {(r.root, r.node): r.distance for r in found.collect()} == {(f"n{a}", f"n{b}"): b - a for a in range(6) for b in range(a + 1, 7)}
     # A few new pairs are looked up among those reached before by sending the new ones to every task.
     few = spark.range(10)
-    assert _sent_if_small(few, 10)._jdf.queryExecution().logical().toString().startswith("ResolvedHint")
+    assert _sent_if_small(few, 10)._jdf.queryExecution().analyzed().toString().startswith("ResolvedHint")
     assert _sent_if_small(few, MOST_SENT + 1) is few
 
 
