@@ -30,19 +30,22 @@ def number_rows(
     pos: str = POS,
     bucket_rows: int = BUCKET_ROWS,
     columns: Sequence[str] | None = None,
+    in_order: bool = False,
 ) -> DataFrame:
     """Add ``id_col`` = start, start + 1, ... in the order given by ``order``.
 
     ``order`` must start with the position column ``pos`` (a struct of file
     and row) and be a total order. Rows move between tasks once and are stored;
     only ``columns`` of them are kept where given. The result reads them in the
-    order of their numbers, so it can be written as it comes.
+    order of their numbers, so it can be written as it comes. Rows that already
+    lie ``in_order`` over all partitions are stored where they are.
     """
     bucket = F.struct(F.col(f"{pos}.file").alias("file"), F.floor(F.col(f"{pos}.row") / bucket_rows).alias("block"))
     kept = [c for c in df.columns if c != id_col] if columns is None else list(columns)
     # The id holds the number of the partition above the lower 33 bits, and there the row's place in it.
+    ordered = df if in_order else df.repartitionByRange(bucket).sortWithinPartitions(*order)
     stored = materialize(
-        df.repartitionByRange(bucket).sortWithinPartitions(*order).select(*kept, F.monotonically_increasing_id().alias("_place"))
+        ordered.select(*kept, F.monotonically_increasing_id().alias("_place"))
     ).withColumn("_part", F.shiftright("_place", 33))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(

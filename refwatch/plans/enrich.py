@@ -7,19 +7,22 @@ null keys never match.
 
 Join order is chosen for the shuffle, not for the reading: the joins that
 keep one row per referral come first and the transaction join, the only one
-that can fan out, runs last so that fewer rows cross the earlier shuffles.
+that can fan out, runs last so that fewer rows cross the earlier shuffles. Jobs that
+number the records look keys up apart, so that each referral moves only once.
 Broadcasts are the planner's size-checked choice; null keys of the fact are
 salted and hot keys are split by adaptive skew-join handling.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refwatch.functions.text import first_number
 from refwatch.functions.time import DEFAULT_ZONE, localize, localize_instant
-from refwatch.operators.joins import left_lookup
+from refwatch.operators.joins import Lookup, left_lookup, lookups_in_order
 from refwatch.operators.rows import distinct_first_of_few
 from refwatch.plans.clean import TITLE_CASED, CleanTables, clean, clean_leads, clean_members, clean_referral_logs, title_cased
 from refwatch.plans.clean import clean_rewards, clean_statuses, clean_transactions
@@ -58,42 +61,67 @@ def reward_lookup(clean_rewards_df: DataFrame) -> DataFrame:
     return clean_rewards_df.select("id", "reward_value", "reward_type", first_number("reward_value").alias("reward_days"))
 
 
-def join_sides(
-    refs: DataFrame,
-    statuses: DataFrame,
-    rewards: DataFrame,
-    members: DataFrame,
-    transactions: DataFrame,
-    rollup: DataFrame,
-    leads: DataFrame,
-) -> DataFrame:
-    """The six left joins over cleaned referrals (with ``_pos``)."""
-    df = left_lookup(
-        refs, rollup, "referral_id", "user_referral_id", ["created_at", "is_reward_granted"],
-        rename={"created_at": "_log_created_utc", "is_reward_granted": "_granted"},
-    )
-    df = left_lookup(df, statuses, "user_referral_status_id", "id", ["description"])
-    df = left_lookup(df, reward_lookup(rewards), "referral_reward_id", "id", ["reward_value", "reward_type", "reward_days"])
-    df = left_lookup(
-        df, members, "referrer_id", "user_id",
-        ["name", "phone_number", "homeclub", "timezone_homeclub", "membership_expired_at", "is_deleted"],
-        salt_nulls=True,
-    )
-    df = left_lookup(df, leads, "referee_id", "lead_id", ["source_category"], salt_nulls=True)
+@dataclass(frozen=True)
+class Sides:
+    """The six lookups of the enrichment, by how they match."""
+
+    small: list[Lookup]  # tables of a few rows
+    single: list[Lookup]  # at most one match for a referral
+    transactions: Lookup
+
+
+def sides(
+    statuses: DataFrame, rewards: DataFrame, members: DataFrame, transactions: DataFrame, rollup: DataFrame, leads: DataFrame
+) -> Sides:
     tx = transactions.select(
         "transaction_id", "transaction_status", "transaction_at", "transaction_location", "transaction_type",
         "timezone_transaction", "_transaction_utc", F.col(POS).alias("_tx_pos"),
     )
-    df = left_lookup(
-        df, tx, "transaction_id", "transaction_id",
-        ["transaction_status", "transaction_at", "transaction_location", "transaction_type", "timezone_transaction",
-         "_transaction_utc", "_tx_pos"],
-        salt_nulls=True, rename={"transaction_at": "_transaction_local"},
+    return Sides(
+        small=[
+            Lookup(statuses, "user_referral_status_id", "id", ["description"]),
+            Lookup(reward_lookup(rewards), "referral_reward_id", "id", ["reward_value", "reward_type", "reward_days"]),
+        ],
+        single=[
+            Lookup(
+                rollup, "referral_id", "user_referral_id", ["created_at", "is_reward_granted"],
+                rename={"created_at": "_log_created_utc", "is_reward_granted": "_granted"},
+            ),
+            Lookup(
+                members, "referrer_id", "user_id",
+                ["name", "phone_number", "homeclub", "timezone_homeclub", "membership_expired_at", "is_deleted"], salt_nulls=True,
+            ),
+            Lookup(leads, "referee_id", "lead_id", ["source_category"], salt_nulls=True),
+        ],
+        transactions=Lookup(
+            tx, "transaction_id", "transaction_id",
+            ["transaction_status", "transaction_at", "transaction_location", "transaction_type", "timezone_transaction",
+             "_transaction_utc", "_tx_pos"],
+            salt_nulls=True, rename={"transaction_at": "_transaction_local"},
+        ),
     )
-    return df
 
 
-def enrich(tables: AuditTables, mode: str = COMPAT, referrals: DataFrame | None = None) -> DataFrame:
+def join_sides(refs: DataFrame, sides: Sides) -> DataFrame:
+    """The six left joins over cleaned referrals (with ``_pos``)."""
+    for lookup in (*sides.small, *sides.single, sides.transactions):
+        refs = lookup.join(refs)
+    return refs
+
+
+def join_sides_in_order(refs: DataFrame, raw_referrals: DataFrame, sides: Sides) -> DataFrame:
+    """``join_sides`` with its rows in the order of the report: stored order of the referrals, then of their transactions."""
+    for lookup in sides.small:
+        refs = lookup.join(refs)
+    # Only referrals of leads take the lead's category.
+    of_lead = F.when(F.col("referral_source") == LEAD_SOURCE, F.col("referee_id")).alias("referee_id")
+    keys = raw_referrals.select(POS, "referral_id", "referrer_id", of_lead, "transaction_id")
+    return lookups_in_order(refs, keys, sides.single, sides.transactions, "_tx_pos")
+
+
+def enrich(
+    tables: AuditTables, mode: str = COMPAT, referrals: DataFrame | None = None, in_order: bool = False
+) -> DataFrame:
     """Enriched referral records with defaults and local times.
 
     In ``compat`` mode the transaction time, already local after cleaning, is
@@ -102,7 +130,8 @@ def enrich(tables: AuditTables, mode: str = COMPAT, referrals: DataFrame | None
     true instant once and takes the latest log time. Internal columns (``_pos``,
     ``_tx_pos``, ``_referral_utc``, ``_transaction_utc``) support ordering and
     the corrected rules. ``referrals`` replaces the cleaned referrals, for
-    example with a stream of already de-duplicated rows.
+    example with a stream of already de-duplicated rows. ``in_order`` returns the
+    rows of the tables' own referrals in stored order, ready to be numbered.
     """
     refs = referrals if referrals is not None else referrals_by_id(tables.user_referrals)
     if mode == COMPAT:
@@ -111,8 +140,7 @@ def enrich(tables: AuditTables, mode: str = COMPAT, referrals: DataFrame | None
         rollup = log_rollup_by_time(tables.user_referral_logs)
     else:
         raise ValueError(f"unknown mode {mode!r}")
-    joined = join_sides(
-        refs,
+    looked_up = sides(
         clean_statuses(tables.user_referral_statuses),
         clean_rewards(tables.referral_rewards),
         member_state(clean_members(tables.user_logs)),
@@ -120,6 +148,7 @@ def enrich(tables: AuditTables, mode: str = COMPAT, referrals: DataFrame | None
         rollup,
         lead_state(clean_leads(tables.lead_log)),
     )
+    joined = join_sides_in_order(refs, tables.user_referrals, looked_up) if in_order else join_sides(refs, looked_up)
     zone_home = F.coalesce(F.col("timezone_homeclub"), F.lit(DEFAULT_ZONE))
     zone_tx = F.coalesce(F.col("timezone_transaction"), F.lit(DEFAULT_ZONE))
     if mode == COMPAT:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from refwatch.operators.joins import left_lookup
+from refwatch.operators.joins import Lookup, left_lookup, lookups_in_order
 from refwatch.operators.numbering import number_rows
 from refwatch.operators.rows import distinct_first, distinct_first_of_few, latest_non_null, order_nulls_last
 from refwatch.sources.tables import POS, positioned
@@ -63,3 +63,33 @@ def test_few_copies_are_dropped_without_moving_the_other_rows(spark):
     assert sorted(few.collect(), key=str) == sorted(distinct_first(df).collect(), key=str)
     plan = few._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("LeftAnti") < plan.index("Aggregate")  # the rows without copies are not grouped
+
+
+def exchanges_of(plan, column):
+    """How many shuffles below ``plan`` carry ``column``."""
+    own = "Exchange" in plan.nodeName() and "Broadcast" not in plan.nodeName() and f"{column}#" in plan.output().mkString(" ")
+    children = plan.children()
+    return int(own) + sum(exchanges_of(children.apply(i), column) for i in range(children.size()))
+
+
+def test_lookups_in_order_join_like_single_lookups_and_move_each_row_once(spark):
+    rows = [(f"text {i}", f"a{i % 7}" if i % 4 else None, f"b{i % 11}" if i % 3 else None, i) for i in range(300)]
+    raw = positioned(spark.createDataFrame(rows, "wide string, a string, b string, p int"), "p").drop("p")
+    left = raw.where("wide != 'text 8'")  # a position that only the keys hold
+    one = spark.createDataFrame([("a1", 1, True), ("a2", None, False), ("a9", 3, True), (None, 4, True)], "k string, v int, w boolean")
+    many = positioned(spark.createDataFrame([("b1", 5, 2), ("b1", 6, 1), ("b2", None, 3), (None, 8, 4)], "k string, x int, q int"), "q")
+    many = many.select("k", "x", F.col(POS).alias("many_pos"))
+    single, fanned = Lookup(one, "a", "k", ["v", "w"], {"w": "renamed"}), Lookup(many, "b", "k", ["x", "many_pos"])
+    adaptive, broadcast = "spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold"
+    before = {c: spark.conf.get(c) for c in (adaptive, broadcast)}
+    try:
+        spark.conf.set(adaptive, "false")
+        spark.conf.set(broadcast, "-1")
+        got = lookups_in_order(left, raw, [single], fanned, "many_pos")
+        expected = fanned.join(single.join(left)).select(*got.columns).orderBy(POS, "many_pos")
+        assert got.collect() == expected.collect()
+        assert exchanges_of(got._jdf.queryExecution().executedPlan(), "wide") == 1
+        assert exchanges_of(expected._jdf.queryExecution().executedPlan(), "wide") == 3
+    finally:
+        for c, value in before.items():
+            spark.conf.set(c, value)
