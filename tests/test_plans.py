@@ -50,3 +50,16 @@ def test_repeat_quarantine_is_an_equi_join(spark, small_dir):
     plan = _plan(quarantine_of(read_tables(spark, small_dir)))
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan
+
+
+def test_records_in_order_are_the_same_also_where_a_reward_id_has_two_rewards(spark, small_dir):
+    tables = read_tables(spark, small_dir)
+    other = tables.referral_rewards.withColumn("reward_value", F.lit("99 days"))  # made up for the test
+    tables = tables.with_table("referral_rewards", tables.referral_rewards.unionByName(other))
+    ordered = enrich.enrich(tables, in_order=True)
+    plain = enrich.enrich(tables)
+    assert ordered.columns == plain.columns
+    assert ordered.exceptAll(plain).isEmpty() and plain.exceptAll(ordered).isEmpty()
+    assert ordered.where("reward_days = 99").count() > 0
+    places = [(r["_pos"], r["_tx_pos"] or ("", -1)) for r in ordered.select("_pos", "_tx_pos").collect()]
+    assert places == sorted(places)
