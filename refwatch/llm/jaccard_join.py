@@ -23,6 +23,8 @@ SMALL_SET = 64
 #: Length of the parity sketches of bits, in words of 64 bits, and the columns that hold them.
 BIT_WORDS = 16
 BITS = [f"bits_{i}" for i in range(BIT_WORDS)]
+#: A document's preceding cells that are looked at to tell whether a pair has met before.
+EARLIER = 16
 
 
 def shingles(text: bytes, size: int) -> np.ndarray:
@@ -134,13 +136,22 @@ def bits_allow(percent: int, x: str, y: str, both: str) -> Column:
     return F.expr(f"({apart}) * {100 + percent} <= ({both}) * {100 - percent}")
 
 
+def first_copies(texts: DataFrame) -> DataFrame:
+    """Each `id` with the `first` one that has the same text, for all texts with words."""
+    words = F.btrim(F.col("text").cast("string"), F.lit(" \t\n\x0b\x0c\r")) != ""
+    marked = materialize(texts.where(words).select("id", F.md5("text").alias("digest")))
+    return materialize(marked.join(marked.groupBy("digest").agg(F.min("id").alias("first")), "digest").select("id", "first"))
+
+
 def open_members(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Rows of the cells whose documents aren't all connected yet, with each document's connected `part`."""
+    """Rows of the cells whose documents aren't all connected yet, with each document's connected `part` and the one
+    that has `most` documents in the cell."""
     labelled = members.join(groups, members["id"] == groups["node"], "left").drop("node").withColumn(
         "part", F.coalesce("component", "id")
     ).drop("component")
-    open_keys = labelled.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
-    return labelled.join(open_keys, "key")
+    most = F.max_by("part", F.struct("count", "part")).alias("most")
+    cells = labelled.groupBy("key", "part").count().groupBy("key").agg(most, F.count("*").alias("parts"))
+    return labelled.join(cells.where("parts > 1").drop("parts"), "key")
 
 
 def part_pairs(members: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
@@ -148,17 +159,37 @@ def part_pairs(members: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
 
     Each cell draws its own document of that part, so a document meets several of them.
     """
-    drawn = F.min_by(F.struct("id", "n", "part"), F.xxhash64("key", "id"))
-    tops = members.groupBy("key", "part").agg(F.count("*").alias("c"), drawn.alias("top")).groupBy("key").agg(
-        F.max_by("top", F.struct("c", "part")).alias("top")
-    )
-    pairs = members.alias("x").join(tops.select("key", "top.*").alias("y"), sizes_allow(percent)).select(
+    drawn = F.min_by(F.struct("id", "n", "part"), F.xxhash64("key", "id")).alias("top")
+    tops = members.where("part = most").groupBy("key").agg(drawn).select("key", "top.*")
+    pairs = members.alias("x").join(tops.alias("y"), sizes_allow(percent)).select(
         F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"), F.expr("x.n + y.n").alias("both")
     ).distinct()
     near = pairs.join(bits.alias("s"), F.expr("a = s.id")).join(bits.alias("t"), F.expr("b = t.id"))
     return near.where(bits_allow(percent, "s", "t", "both")).select("a", "b").distinct()
 
 
+def distinct_cells(members: DataFrame) -> DataFrame:
+    """`members` of one cell for each set of documents, as cells with the same documents make the same pairs."""
+    marks = [F.sum(F.shiftright(F.xxhash64(F.lit(seed), "id", "n"), 16)).alias(f"mark_{seed}") for seed in (1, 2)]
+    sets = members.groupBy("key").agg(F.count("*").alias("c"), *marks)
+    return members.join(sets.groupBy("c", "mark_1", "mark_2").agg(F.min("key").alias("key")).select("key"), "key")
+
+
+def apart_pairs(members: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
+    """All pairs `a` < `b` of one cell that aren't connected and may be similar, few of them more than once.
+
+    One of the two is always outside the cell's largest part, so only such documents are held against the others.
+    Similar texts share many cells: a pair is left out where both have one of their last EARLIER cells in common,
+    since the first cell they share brings them together anyway.
+    """
+    before = Window.partitionBy("id", "n").orderBy("key").rowsBetween(-EARLIER, -1)
+    wide = distinct_cells(members).repartition("id").withColumn("earlier", F.collect_list("key").over(before)).join(bits, "id")
+    once = F.expr("(y.part = y.most or x.id < y.id) and not arrays_overlap(x.earlier, y.earlier)")
+    alike = sizes_allow(percent) & bits_allow(percent, "x", "y", "x.n + y.n") & once
+    pairs = wide.where("part != most").alias("x").join(wide.alias("y"), alike)
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+
+
 def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
     """Component of each document under the links "shares at least `percent` % of the shingles of both".
 
@@ -175,10 +206,11 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
     their first d + 1 cells in the same order, similar ones meet in a cell. Cells of rare shingles come
     first, so a passage in many documents brings few of them together. Candidates are verified on the texts.
 
-    Each document is compared first with one document that shares most cells with it. Documents that share a cell
-    and aren't connected by then meet again: first each one with a document of the largest connected part in each
-    of its cells, then all that are still apart. A finer parity sketch, of bits, rules most of these pairs out within
-    the join. So a large group of copies costs a few comparisons for each copy, not one for each pair.
+    Documents with equal texts are linked to the first of them, which alone is compared with others: at first with
+    one document that shares most cells with it. Documents that share a cell and aren't connected by then meet again:
+    first each one with a document of the largest connected part in each of its cells, then all that are still apart.
+    A finer parity sketch, of bits, rules most of these pairs out within the join. So a large group of copies costs a
+    few comparisons for each copy, not one for each pair.
     """
     spark, texts = docs.sparkSession, with_ids(docs)
 
@@ -197,27 +229,27 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
         .where("least < id or least < next")
         .drop("next")
     )
+    firsts = first_copies(texts)
+    own = firsts.where("first = id").select("id").distinct()
     tried = materialize(
         met.where("least < id").groupBy("id", "least").count()
         .groupBy("id").agg(F.max_by("least", F.struct("count", -F.col("least"))).alias("a"))
+        .join(own, "id", "left_semi")
         .select("a", F.col("id").alias("b"))
     )
-    links = linked(tried, texts)
+    links = linked(tried, texts).unionByName(firsts.where("first < id").toDF("b", "a"))
     groups = materialize(connected_components(links, "a", "b"))
 
-    members = materialize(open_members(met.drop("least"), groups))
+    members = materialize(open_members(met.drop("least").join(own, "id", "left_semi"), groups))
     open_texts, open_folder = store_table(texts.join(members.select("id").distinct(), "id", "left_semi"))
     drop_table(spark, met_folder)
     bits = materialize(flat_map(open_texts, parity_bits(size), ", ".join(f"{c} long" for c in ["id", *BITS])))
     more = linked(part_pairs(members, bits, percent).join(tried, ["a", "b"], "left_anti"), open_texts)
     if not more.isEmpty():
         groups = materialize(connected_components(groups.toDF("a", "b").unionByName(more), "a", "b"))
-        members = materialize(open_members(members.drop("part"), groups))
+        members = materialize(open_members(members.drop("part", "most"), groups))
 
-    wide = members.join(bits, "id")
-    alike = sizes_allow(percent) & bits_allow(percent, "x", "y", "x.n + y.n") & F.expr("x.id < y.id")
-    rest = wide.alias("x").join(wide.alias("y"), alike).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-    more = linked(rest.distinct().join(tried, ["a", "b"], "left_anti"), open_texts)
+    more = linked(apart_pairs(members, bits, percent).distinct().join(tried, ["a", "b"], "left_anti"), open_texts)
     drop_table(spark, open_folder)
     if not more.isEmpty():
         groups = materialize(connected_components(groups.toDF("a", "b").unionByName(more), "a", "b"))

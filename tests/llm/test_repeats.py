@@ -7,6 +7,7 @@ import pytest
 
 from corpus_pipeline import without_near_duplicates
 from refwatch.llm.decontaminate import benchmark_overlap
+from refwatch.llm import jaccard_join
 from refwatch.llm.jaccard_join import similar_groups
 from refwatch.llm.line_dedup import drop_shared_lines
 from refwatch.llm.substring_dedup import drop_repeated_passages
@@ -100,6 +101,28 @@ def test_similar_documents_share_a_component(make_docs, rows):
     assert got == sorted([(row_id, len(s), root(row_id)) for (row_id, _), s in zip(rows, sets)], key=repr)
 
 
+def test_copies_are_not_compared_with_each_other(make_docs, monkeypatch):
+    texts = [text for _, text in edited_copies(8, 10, 9)]
+    compared, flat_map = [], jaccard_join.flat_map
+
+    def counting(frame, function, schema):
+        if "text_a" in frame.columns:
+            compared.append(frame.count())
+        return flat_map(frame, function, schema)
+
+    monkeypatch.setattr(jaccard_join, "flat_map", counting)
+    groups = {row.doc_id: row.component_id for row in similar_groups(make_docs(list(enumerate(texts * 12)))).collect()}
+    assert all(groups[row_id] == groups[row_id % 10] for row_id in groups)
+    assert 0 < sum(compared) <= 10 * 9
+
+
+def test_documents_that_share_many_cells_meet_once(spark):
+    cells = [(key, doc, 50, doc, 1) for key in range(100) for doc in (1, 2)] + [(key, 10 + key, 5000, 10 + key, 1) for key in range(100)]
+    members = spark.createDataFrame(cells, "key long, id long, n int, part long, most long")
+    bits = members.selectExpr("id", *[f"0L as {name}" for name in jaccard_join.BITS]).distinct()
+    assert [tuple(row) for row in jaccard_join.apart_pairs(members, bits, 80).where("b < 10").collect()] == [(1, 2)]
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark, make_docs):
     a, b, c, d, e = (" ".join(f"{name}{k}" for k in range(40)) for name in "abcde")
     rows = [(7, a), (3, a), (3, a), (3, b), (None, a), (None, c), (None, c), (None, d), (9, d), (None, e), (None, None), (None, "")]
